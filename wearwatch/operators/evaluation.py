@@ -68,14 +68,19 @@ def classification_report(rows: DataFrame, by: list[str]) -> DataFrame:
     def wavg(a: str, b: str) -> Column:
         return ratio(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), F.col("n"))
 
+    def row(name: str, p: Column, r: Column, f: Column, n: Column) -> Column:
+        return F.struct(F.lit(name).alias("row_name"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        n.cast("long").alias("support"))
+
+    none = F.lit(None).cast("double")
     rows_ = F.array(
-        F.struct(F.lit("Normal").alias("row_name"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("Anomalous"), F.col("p1"), F.col("r1"), F.col("f1c"), F.col("s1")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"), F.col("acc"), F.col("n")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1c")) / 2, F.col("n")),
-        F.struct(F.lit("weighted avg"), wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1c"), F.col("n")),
+        row("Normal", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        row("Anomalous", F.col("p1"), F.col("r1"), F.col("f1c"), F.col("s1")),
+        row("accuracy", none, none, F.col("acc"), F.col("n")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+            (F.col("f0") + F.col("f1c")) / 2, F.col("n")),
+        row("weighted avg", wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1c"), F.col("n")),
     )
     out = m.select(*by, F.explode(rows_).alias("r")).select(*by, "r.*")
     return out.select(*by, "row_name", "precision", "recall", "f1", F.col("support").cast("long"))
