@@ -33,8 +33,13 @@ def signed_ratio(num: Column, den: Column) -> Column:
     )
 
 
-def abs_zscore(x: Column, mean: Column, std: Column) -> Column:
-    """|x - mean| / std with the flat-sensor rule: NULL when nothing moved, +infinity otherwise."""
+def abs_zscore(x: Column, mean: Column, std: Column, zero_std_possible: bool = True) -> Column:
+    """|x - mean| / std with the flat-sensor rule: NULL when nothing moved, +infinity otherwise.
+
+    When the caller knows no deviation in play is zero (fitted values are literals), the plain
+    quotient is exact and keeps the expression small."""
+    if not zero_std_possible:
+        return F.abs(x - mean) / std
     return signed_ratio(F.abs(x - mean), std)
 
 
@@ -51,13 +56,11 @@ def row_max(terms: Iterable[Column]) -> Column:
 def table_lookup(key: Column, values: Mapping[object, float | None]) -> Column:
     """A per-key literal, e.g. a fleet's fitted mean for one sensor. Keys not in the mapping, or
     mapped to None, give NULL. Fitted parameters are few (one per fleet), so they travel inside
-    the plan as literals and stay in whole-stage code generation instead of being joined."""
-    expr = None
+    the plan as a literal map instead of being joined, and scoring needs no shuffle."""
+    kvs = []
     for k, v in values.items():
-        if v is None:
-            continue
-        cond = key == F.lit(k)
-        expr = F.when(cond, F.lit(float(v))) if expr is None else expr.when(cond, F.lit(float(v)))
-    if expr is None:
+        if v is not None:
+            kvs += [F.lit(k), F.lit(float(v))]
+    if not kvs:
         return F.lit(None).cast("double")
-    return expr.otherwise(F.lit(None).cast("double"))
+    return F.create_map(*kvs)[key]

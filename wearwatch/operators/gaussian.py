@@ -57,19 +57,29 @@ class GaussianModel:
         names = {s for p in self.fleets.values() for s in p.sensors}
         return sorted(names, key=sensor_number)
 
-    def mean_of(self, sensor: str) -> Column:
-        return table_lookup(F.col(FLEET), {k: p.mean.get(sensor) if sensor in p.sensors else None
-                                            for k, p in self.fleets.items()})
+    def mean_of(self, sensor: str, key: str = FLEET) -> Column:
+        """The fitted mean of ``sensor`` for the fleet named by column ``key``; NULL if dropped."""
+        return table_lookup(F.col(key), {k: p.mean.get(sensor) if sensor in p.sensors else None
+                                         for k, p in self.fleets.items()})
 
-    def std_of(self, sensor: str) -> Column:
-        return table_lookup(F.col(FLEET), {k: p.std.get(sensor) if sensor in p.sensors else None
-                                            for k, p in self.fleets.items()})
+    def std_of(self, sensor: str, key: str = FLEET) -> Column:
+        return table_lookup(F.col(key), {k: p.std.get(sensor) if sensor in p.sensors else None
+                                         for k, p in self.fleets.items()})
 
-    def threshold_col(self) -> Column:
-        return table_lookup(F.col(FLEET), {k: p.threshold for k, p in self.fleets.items()})
+    def threshold_col(self, key: str = FLEET) -> Column:
+        return table_lookup(F.col(key), {k: p.threshold for k, p in self.fleets.items()})
 
-    def z_terms(self, prefix: str = "") -> dict[str, Column]:
-        return {s: abs_zscore(F.col(f"{prefix}{s}"), self.mean_of(s), self.std_of(s)) for s in self.sensors}
+    def has_zero_std(self, sensor: str) -> bool:
+        return any(p.std.get(sensor) == 0 for p in self.fleets.values() if sensor in p.sensors)
+
+    def z_terms(self, prefix: str = "", key: str = FLEET) -> dict[str, Column]:
+        return {s: abs_zscore(F.col(f"{prefix}{s}"), self.mean_of(s, key), self.std_of(s, key),
+                              self.has_zero_std(s))
+                for s in self.sensors}
+
+    def score_expr(self, prefix: str = "", key: str = FLEET) -> Column:
+        """Score of already-smoothed columns ``<prefix><sensor>`` under the fleet in ``key``."""
+        return row_max(self.z_terms(prefix, key).values())
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the detector score; smoothing happens within each unit of ``rows``."""

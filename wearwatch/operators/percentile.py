@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearwatch.operators.lineage import cut_lineage
+
 DEFAULT_ACCURACY = 20_000
 
 
@@ -26,7 +28,7 @@ def exact_percentile(df: DataFrame, by: list[str], value: str, p: float,
     """Rows ``(*by, n, threshold)`` with the exact interpolated ``p``-th percentile (0 to 100)
     of the non-null ``value`` of each group that has any."""
     v = F.col(value)
-    src = df.where(v.isNotNull()).select(*by, v.cast("double").alias("_v"))
+    src = cut_lineage(df.where(v.isNotNull()).select(*by, v.cast("double").alias("_v")))
     margin = 3.0 / accuracy
     q_lo, q_hi = max(p / 100.0 - margin, 0.0), min(p / 100.0 + margin, 1.0)
     stats = src.groupBy(*by).agg(

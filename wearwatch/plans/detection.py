@@ -77,10 +77,21 @@ def flag_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(FLEET, "unit", "cycle", "score", m.threshold_col().alias("threshold"), "is_anomaly")
 
 
+def unit_fleet(rows: DataFrame = None):
+    """Aggregate giving a unit's fleet: that of its highest-cycle row among the rows grouped
+    (a unit normally never changes fleet; this makes the choice deterministic if it does)."""
+    return F.max(F.struct(F.col("cycle"), F.col(FLEET))).getField(FLEET).alias(FLEET)
+
+
+def unit_split():
+    return F.max(F.struct(F.col("cycle"), F.col("split"))).getField("split").alias("split")
+
+
 def rolling_unit_scores(ws: Workspace, smoothing: int = ROLLING) -> DataFrame:
-    """Worst rolling score of every test unit, with its fleet threshold and flag."""
+    """Worst rolling score of every test unit, with its fleet threshold and flag. Rows are
+    scored with their own fleet's statistics."""
     m = ws.detector(smoothing)
-    units = m.score(ws.test).groupBy(FLEET, "unit").agg(F.max("score").alias("score"))
+    units = m.score(ws.test).groupBy("unit").agg(unit_fleet(), F.max("score").alias("score"))
     return m.flag(units).withColumn("threshold", m.threshold_col())
 
 
@@ -95,7 +106,7 @@ def unit_max_score(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
     s = pointwise_scores(ws)
     best = F.max(F.struct(F.col("score"), (-F.col("cycle")).alias("nc")))
-    agg = s.groupBy(FLEET, "unit", "split").agg(best.alias("_b"))
+    agg = s.groupBy("unit").agg(unit_fleet(), unit_split(), best.alias("_b"))
     return agg.select(FLEET, "unit", "split", F.col("_b.score").alias("score"),
                       F.when(F.col("_b.score").isNotNull(), -F.col("_b.nc")).alias("cycle"))
 
@@ -215,7 +226,8 @@ def alarm_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
     m = ws.detector(ROLLING)
     s = m.flag(m.score(ws.test))
-    u = s.groupBy(FLEET, "unit").agg(
+    u = s.groupBy("unit").agg(
+        unit_fleet(),
         F.min(F.when(F.col("is_anomaly"), F.col("cycle"))).alias("onset_cycle"),
         F.max("cycle").alias("last_cycle"))
     j = u.join(ws.labels.select("unit", "rul"), "unit", "left")
@@ -236,9 +248,9 @@ def top_sensor_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
              for s, z in m.z_terms().items()]
     best = F.greatest(*cands) if len(cands) > 1 else cands[0]
     rows = r.select(FLEET, "unit", "cycle", best.alias("_b")).where(F.col("_b").isNotNull())
-    agg = rows.groupBy(FLEET, "unit").agg(
-        F.max(F.struct(F.col("_b.z"), F.col("_b.ns"), (-F.col("cycle")).alias("nc"))).alias("_t"))
-    return agg.select(FLEET, "unit", F.concat(F.lit("sensor_"), (-F.col("_t.ns")).cast("string")).alias("sensor"),
+    agg = rows.groupBy("unit").agg(
+        F.max(F.struct(F.col("_b.z"), F.col("_b.ns"), (-F.col("cycle")).alias("nc"), F.col(FLEET))).alias("_t"))
+    return agg.select(F.col(f"_t.{FLEET}").alias(FLEET), "unit", F.concat(F.lit("sensor_"), (-F.col("_t.ns")).cast("string")).alias("sensor"),
                       (-F.col("_t.nc")).alias("cycle"), F.col("_t.z").alias("z"))
 
 

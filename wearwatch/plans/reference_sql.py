@@ -84,9 +84,9 @@ _GAUSS = f"WITH {CLEAN}, {SELECTION}, {healthy()}, {stats()}"
 _POINT_THR = f"""{scores('healthy', 'hp')}, {threshold('hp', 'pthr')}"""
 _ROLL_THR = f"""{scores('healthy', 'hr', 5)}, {threshold('hr', 'rthr')}"""
 _ROLL_UNITS = f"""{scores("clean WHERE split = 'test'", 'tr', 5)},
-units AS (SELECT t.fd_id, t.unit, max(t.score) AS score, r.threshold,
-                 coalesce(max(t.score) > r.threshold, false) AS is_anomaly
-          FROM tr t LEFT JOIN rthr r USING (fd_id) GROUP BY t.fd_id, t.unit, r.threshold)"""
+_u AS (SELECT unit, arg_max(fd_id, cycle) AS fd_id, max(score) AS score FROM tr GROUP BY unit),
+units AS (SELECT u.fd_id, u.unit, u.score, r.threshold, coalesce(u.score > r.threshold, false) AS is_anomaly
+          FROM _u u LEFT JOIN rthr r USING (fd_id))"""
 _EVAL = f"""{_GAUSS}, {_ROLL_THR}, {_ROLL_UNITS}, {_LABELS},
 eval AS (SELECT u.fd_id, u.unit, u.score, u.threshold, CAST(u.is_anomaly AS INTEGER) AS prediction, l.label
          FROM units u JOIN labels l USING (unit)),
@@ -132,15 +132,17 @@ UNIT_LAST_CYCLE_SQL = f"""WITH {CLEAN}
 SELECT unit, cycle, split, max(cycle) OVER (PARTITION BY unit) AS last_cycle,
        max(cycle) OVER (PARTITION BY unit) - cycle AS remaining FROM clean"""
 
-DELTA_FEATURES_SQL = f"""WITH {CLEAN}, {SELECTION}
-SELECT t.fd_id, t.unit, t.cycle, 'd_' || t.sensor AS feature,
-       coalesce(t.x - lag(t.x) OVER (PARTITION BY t.unit, t.sensor ORDER BY t.cycle), 0.0) AS value
-FROM {_long("clean")} t JOIN kept k ON k.fd_id = t.fd_id AND k.sensor = t.sensor"""
+DELTA_FEATURES_SQL = f"""WITH {CLEAN}, {SELECTION},
+t AS (SELECT fd_id, unit, cycle, sensor,
+             coalesce(x - lag(x) OVER (PARTITION BY unit, sensor ORDER BY cycle), 0.0) AS value FROM {_long("clean")})
+SELECT t.fd_id, t.unit, t.cycle, 'd_' || t.sensor AS feature, t.value
+FROM t JOIN kept k ON k.fd_id = t.fd_id AND k.sensor = t.sensor"""
 
-ROLLING_MEAN_SQL = f"""WITH {CLEAN}, {SELECTION}
-SELECT t.fd_id, t.unit, t.cycle, t.sensor,
-       avg(t.x) OVER (PARTITION BY t.unit, t.sensor ORDER BY t.cycle ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS value
-FROM {_long("clean")} t JOIN kept k ON k.fd_id = t.fd_id AND k.sensor = t.sensor"""
+ROLLING_MEAN_SQL = f"""WITH {CLEAN}, {SELECTION},
+t AS (SELECT fd_id, unit, cycle, sensor,
+             avg(x) OVER (PARTITION BY unit, sensor ORDER BY cycle ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS value
+      FROM {_long("clean")})
+SELECT t.fd_id, t.unit, t.cycle, t.sensor, t.value FROM t JOIN kept k ON k.fd_id = t.fd_id AND k.sensor = t.sensor"""
 
 SLIDING_WINDOWS_SQL = f"""WITH {CLEAN}, {healthy()},
 w AS (SELECT fd_id, unit, cycle AS end_cycle,
@@ -150,12 +152,11 @@ w AS (SELECT fd_id, unit, cycle AS end_cycle,
 SELECT fd_id, unit, start_cycle, end_cycle, CAST(n AS INTEGER) AS n_rows FROM w WHERE n = 30"""
 
 FEATURE_STATISTICS_SQL = f"""WITH {CLEAN}, {SELECTION}, {healthy()},
-hl AS {_long("healthy")},
-f AS (SELECT h.fd_id, h.unit, h.cycle, h.sensor AS feature, h.x FROM hl h JOIN kept k USING (fd_id, sensor)
+hl AS (SELECT fd_id, unit, cycle, sensor, x,
+              coalesce(x - lag(x) OVER (PARTITION BY unit, sensor ORDER BY cycle), 0.0) AS dx FROM {_long("healthy")}),
+f AS (SELECT h.fd_id, h.sensor AS feature, h.x FROM hl h JOIN kept k USING (fd_id, sensor)
       UNION ALL
-      SELECT h.fd_id, h.unit, h.cycle, 'd_' || h.sensor,
-             coalesce(h.x - lag(h.x) OVER (PARTITION BY h.unit, h.sensor ORDER BY h.cycle), 0.0)
-      FROM hl h JOIN kept k USING (fd_id, sensor))
+      SELECT h.fd_id, 'd_' || h.sensor, h.dx FROM hl h JOIN kept k USING (fd_id, sensor))
 SELECT fd_id, feature, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std FROM f GROUP BY fd_id, feature"""
 
 STANDARDIZE_SQL = f"""{_GAUSS}
@@ -190,9 +191,9 @@ FLAG_UNITS_SQL = f"""{_GAUSS}, {_ROLL_THR}, {_ROLL_UNITS}
 SELECT fd_id, unit, score, threshold, is_anomaly FROM units"""
 
 UNIT_MAX_SCORE_SQL = f"""{_GAUSS}, {scores('clean', 'sc')}
-SELECT fd_id, unit, split, max(score) AS score,
+SELECT arg_max(fd_id, cycle) AS fd_id, unit, arg_max(split, cycle) AS split, max(score) AS score,
        min(cycle) FILTER (WHERE score = (SELECT max(score) FROM sc s2 WHERE s2.unit = sc.unit)) AS cycle
-FROM sc GROUP BY fd_id, unit, split"""
+FROM sc GROUP BY unit"""
 
 SCORE_SUMMARY_SQL = f"""{_GAUSS}, {_POINT_THR}, {scores('clean', 'sc')}
 SELECT s.fd_id, s.split, count(*) AS rows, min(score) AS min_score, max(score) AS max_score,
@@ -260,8 +261,9 @@ c AS (SELECT t.fd_id, t.threshold,
 SELECT fd_id, threshold, tp, fp, fn, tn, {_div('tp', 'tp + fp')} AS precision, {_div('tp', 'tp + fn')} AS recall FROM c"""
 
 ALARM_ONSET_SQL = f"""{_GAUSS}, {_ROLL_THR}, {scores("clean WHERE split = 'test'", 'tr', 5)},
-u AS (SELECT t.fd_id, t.unit, min(t.cycle) FILTER (WHERE t.score > r.threshold) AS onset_cycle, max(t.cycle) AS last_cycle
-      FROM tr t LEFT JOIN rthr r USING (fd_id) GROUP BY t.fd_id, t.unit)
+u AS (SELECT arg_max(t.fd_id, t.cycle) AS fd_id, t.unit, min(t.cycle) FILTER (WHERE t.score > r.threshold) AS onset_cycle,
+             max(t.cycle) AS last_cycle
+      FROM tr t LEFT JOIN rthr r USING (fd_id) GROUP BY t.unit)
 SELECT u.fd_id, u.unit, u.onset_cycle, u.last_cycle, l.rul, u.last_cycle + l.rul - u.onset_cycle AS warning_cycles
 FROM u LEFT JOIN rul_truth l USING (unit)"""
 
@@ -276,11 +278,11 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY unit ORDER BY z DESC, {_SEN
 SELECT fd_id, unit, sensor, cycle, z FROM ranked WHERE rn = 1"""
 
 LABEL_COVERAGE_SQL = f"""WITH {CLEAN},
-u AS (SELECT unit, any_value(fd_id) AS fd_id, bool_or(split = 'test') AS has_test, bool_or(split = 'train') AS has_train
+u AS (SELECT unit, arg_max(fd_id, cycle) AS fd_id, bool_or(split = 'test') AS has_test, bool_and(split = 'train') AS all_train
       FROM clean GROUP BY unit),
 s AS (SELECT coalesce(u.unit, r.unit) AS unit, coalesce(u.fd_id, r.fd_id) AS fd_id,
              CASE WHEN r.unit IS NOT NULL AND u.unit IS NULL THEN 'no_readings'
-                  WHEN r.unit IS NOT NULL AND u.has_train THEN 'train_unit'
+                  WHEN r.unit IS NOT NULL AND u.all_train THEN 'train_unit'
                   WHEN r.unit IS NOT NULL AND r.fd_id <> u.fd_id THEN 'fleet_mismatch'
                   WHEN r.unit IS NULL AND u.has_test THEN 'no_label' END AS status
       FROM u FULL OUTER JOIN rul_truth r USING (unit))
@@ -303,7 +305,7 @@ SELECT f.fd_id,
 FROM (SELECT DISTINCT fd_id FROM clean WHERE split = 'train') f"""
 
 UNIT_PROFILE_SQL = f"""WITH {CLEAN},
-u AS (SELECT unit, any_value(fd_id) AS fd_id, any_value(split) AS split, count(*) AS rows,
+u AS (SELECT unit, arg_max(fd_id, cycle) AS fd_id, arg_max(split, cycle) AS split, count(*) AS rows,
              min(cycle) AS first_cycle, max(cycle) AS last_cycle,
              min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at FROM clean GROUP BY unit)
 SELECT u.unit, u.fd_id, u.split, u.rows, u.first_cycle, u.last_cycle,
@@ -334,3 +336,59 @@ SELECT b.fd_id, b.split, b.rows, b.rows - dc.distinct_rows AS replay_rows, coale
        coalesce(gaps.gap_cycles, 0) AS gap_cycles
 FROM base b JOIN dc USING (fd_id, split) LEFT JOIN conf USING (fd_id, split) LEFT JOIN late USING (fd_id, split)
 LEFT JOIN gaps USING (fd_id, split)"""
+
+
+def _sweep_sql() -> str:
+    tails, smooth, pcts = (20, 30, 40), (1, 5, 10), (95.0, 99.0, 99.9)
+    parts = [CLEAN, SELECTION, _LABELS]
+    for t in tails:
+        parts.append(healthy(t, f"h{t}"))
+        parts.append(stats(f"h{t}", f"st{t}"))
+        for k in smooth:
+            parts.append(scores(f"h{t}", f"hs{t}_{k}", k, f"st{t}"))
+            parts.append(scores("clean WHERE split = 'test'", f"ts{t}_{k}", k, f"st{t}"))
+    thr = " UNION ALL ".join(
+        f"SELECT fd_id, {t} AS tail_cycles, {k} AS smoothing, {p!r}::DOUBLE AS percentile, "
+        f"quantile_cont(score, {p / 100!r}) AS threshold FROM hs{t}_{k} GROUP BY fd_id"
+        for t in tails for k in smooth for p in pcts)
+    units = " UNION ALL ".join(
+        f"SELECT arg_max(fd_id, cycle) AS fd_id, unit, {t} AS tail_cycles, {k} AS smoothing, max(score) AS score "
+        f"FROM ts{t}_{k} GROUP BY unit"
+        for t in tails for k in smooth)
+    grid = "(VALUES " + ", ".join(f"({p!r}::DOUBLE)" for p in pcts) + ") g(percentile)"
+    return f"""WITH {", ".join(parts)},
+thr AS ({thr}),
+u AS ({units}),
+e AS (SELECT u.fd_id, u.tail_cycles, u.smoothing, g.percentile, t.threshold, l.label,
+             CASE WHEN u.score > t.threshold THEN 1 ELSE 0 END AS prediction
+      FROM u JOIN labels l USING (unit) CROSS JOIN {grid}
+      LEFT JOIN thr t ON t.fd_id = u.fd_id AND t.tail_cycles = u.tail_cycles AND t.smoothing = u.smoothing
+                     AND t.percentile = g.percentile),
+c AS (SELECT fd_id, tail_cycles, smoothing, percentile, any_value(threshold) AS threshold,
+             count(*) FILTER (WHERE prediction = 1 AND label = 1) AS tp,
+             count(*) FILTER (WHERE prediction = 1 AND label = 0) AS fp,
+             count(*) FILTER (WHERE prediction = 0 AND label = 1) AS fn,
+             count(*) FILTER (WHERE prediction = 0 AND label = 0) AS tn
+      FROM e GROUP BY fd_id, tail_cycles, smoothing, percentile),
+r AS (SELECT *, {_div('tp', 'tp + fp')} AS pr, {_div('tp', 'tp + fn')} AS re FROM c)
+SELECT fd_id, CAST(tail_cycles AS INTEGER) AS tail_cycles, CAST(smoothing AS INTEGER) AS smoothing, percentile,
+       threshold, tp, fp, fn, tn, {_div('2 * pr * re', 'pr + re')} AS f1 FROM r"""
+
+
+DETECTOR_SWEEP_SQL = _sweep_sql()
+
+CROSS_FLEET_EVALUATION_SQL = f"""{_GAUSS}, {_ROLL_THR}, {_LABELS},
+rm AS (SELECT fd_id, unit, cycle, sensor,
+              avg(x) OVER (PARTITION BY unit, sensor ORDER BY cycle ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS x
+       FROM {_long("clean WHERE split = 'test'")}),
+src AS (SELECT DISTINCT fd_id AS source_fd FROM healthy),
+sc AS (SELECT s.source_fd, r.fd_id, r.unit, r.cycle, max({_z("r.x")}) AS score
+       FROM rm r CROSS JOIN src s LEFT JOIN stats ON stats.fd_id = s.source_fd AND stats.sensor = r.sensor
+       GROUP BY s.source_fd, r.fd_id, r.unit, r.cycle),
+u AS (SELECT sc.source_fd, arg_max(sc.fd_id, sc.cycle) AS fd_id, sc.unit, max(sc.score) AS score FROM sc GROUP BY sc.source_fd, sc.unit),
+e AS (SELECT u.source_fd, u.fd_id, l.label, CASE WHEN u.score > t.threshold THEN 1 ELSE 0 END AS prediction
+      FROM u JOIN labels l USING (unit) LEFT JOIN rthr t ON t.fd_id = u.source_fd),
+c AS ({_confusion('e', 'source_fd, fd_id')}),
+r AS (SELECT *, {_div('tp', 'tp + fp')} AS pr, {_div('tp', 'tp + fn')} AS re FROM c)
+SELECT CAST(source_fd AS INTEGER) AS source_fd, fd_id AS target_fd, units, tp, fp, fn, tn,
+       {_div('2 * pr * re', 'pr + re')} AS f1 FROM r"""
