@@ -392,3 +392,36 @@ c AS ({_confusion('e', 'source_fd, fd_id')}),
 r AS (SELECT *, {_div('tp', 'tp + fp')} AS pr, {_div('tp', 'tp + fn')} AS re FROM c)
 SELECT CAST(source_fd AS INTEGER) AS source_fd, fd_id AS target_fd, units, tp, fp, fn, tn,
        {_div('2 * pr * re', 'pr + re')} AS f1 FROM r"""
+
+
+_TOKENS = r"regexp_extract_all(line, '[^ \t\r\n\x0B\f]+')"
+_NUM = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _cell(i: int, kind: str) -> str:
+    t = f"tok[{i + 1}]"
+    if kind == "long":
+        return f"CAST({t} AS BIGINT)"
+    return f"CASE WHEN lower({t}) = 'nan' THEN NULL ELSE CAST({t} AS DOUBLE) END"
+
+
+READ_TELEMETRY_SQL = f"""WITH
+l AS (SELECT DISTINCT ON (file, line_no) file, line_no, line, {_TOKENS} AS tok FROM raw_lines
+      WHERE regexp_extract(file, '([^/]*)$', 1) LIKE 'train\\_%' ESCAPE '\\'
+         OR regexp_extract(file, '([^/]*)$', 1) LIKE 'test\\_%' ESCAPE '\\'),
+v AS (SELECT * FROM l WHERE len(tok) BETWEEN 2 AND 26
+        AND regexp_full_match(tok[1], '[0-9]+') AND regexp_full_match(tok[2], '[0-9]+')
+        AND TRY_CAST(tok[1] AS BIGINT) IS NOT NULL AND TRY_CAST(tok[2] AS BIGINT) IS NOT NULL
+        AND len(list_filter(tok[3:], lambda t: NOT (regexp_matches(t, {_NUM}) OR lower(t) = 'nan'))) = 0)
+SELECT file, line_no, CAST(regexp_extract(file, '([0-9])\\.txt$', 1) AS INTEGER) AS fd_id,
+       CASE WHEN regexp_extract(file, '([^/]*)$', 1) LIKE 'train%' THEN 'train' ELSE 'test' END AS split,
+       {", ".join(f"{_cell(i, 'long' if i < 2 else 'double')} AS {n}" for i, n in enumerate(["unit", "cycle", *MEASURES]))}
+FROM v"""
+
+READ_RUL_LABELS_SQL = f"""WITH
+l AS (SELECT DISTINCT ON (file, line_no) file, line_no, {_TOKENS} AS tok FROM raw_lines
+      WHERE regexp_extract(file, '([^/]*)$', 1) LIKE 'RUL\\_%' ESCAPE '\\'),
+n AS (SELECT *, row_number() OVER (PARTITION BY file ORDER BY line_no) AS unit FROM l WHERE len(tok) > 0)
+SELECT file, CAST(regexp_extract(file, '([0-9])\\.txt$', 1) AS INTEGER) AS fd_id, CAST(unit AS BIGINT) AS unit,
+       CAST(tok[1] AS BIGINT) AS rul
+FROM n WHERE len(tok) = 1 AND regexp_full_match(tok[1], '[0-9]+') AND TRY_CAST(tok[1] AS BIGINT) IS NOT NULL"""
