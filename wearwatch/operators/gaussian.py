@@ -122,10 +122,11 @@ class GaussianDetector:
     percentile: float = 99.0
     variance_threshold: float = 1e-4
     layout: SeriesLayout = field(default=DEFAULT_LAYOUT)
+    sensors: list[str] = field(default_factory=lambda: list(SENSORS))
 
     def select_sensors(self, train: DataFrame) -> dict[int, tuple[list[str], list[str]]]:
-        rows = sensor_selection(train, self.variance_threshold).collect()
-        if len(rows) > MAX_FLEETS * len(SENSORS):
+        rows = sensor_selection(train, self.variance_threshold, self.sensors).collect()
+        if len(rows) > MAX_FLEETS * len(self.sensors):
             raise ValueError("too many fleets to carry fitted parameters as literals")
         out: dict[int, tuple[list[str], list[str]]] = {}
         for r in rows:
@@ -134,7 +135,7 @@ class GaussianDetector:
         return {k: (sorted(a, key=sensor_number), sorted(b, key=sensor_number)) for k, (a, b) in out.items()}
 
     def fit_statistics(self, healthy: DataFrame, selection: dict[int, tuple[list[str], list[str]]]) -> GaussianModel:
-        stats = feature_moments(healthy, SENSORS).collect()
+        stats = feature_moments(healthy, self.sensors).collect()
         mean: dict[int, dict[str, float | None]] = {}
         std: dict[int, dict[str, float | None]] = {}
         for r in stats:
