@@ -139,3 +139,10 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_by_sensor(
         h, [FLEET, "unit", "cycle"], kept_map(ws),
         lambda s: standardized(F.col(s), model.mean_of(s), model.std_of(s)), name="feature")
+
+
+def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings cleaning leaves out, with the reason: no cycle, or tied conflicting rows."""
+    from wearwatch.sources.readings import quarantine
+
+    return quarantine(Workspace.of(spark, data_dir).table("readings"))

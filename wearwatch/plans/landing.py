@@ -18,3 +18,15 @@ def read_rul_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One remaining-life label per test unit from landed label files, numbered by position."""
     good, _bad = parse_rul_labels(Workspace.of(spark, data_dir).table("raw_lines"))
     return good
+
+
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines that are not valid records: telemetry lines with a bad token or field count,
+    and numbered label lines that are not one unsigned integer."""
+    from pyspark.sql import functions as F
+
+    raw = Workspace.of(spark, data_dir).table("raw_lines")
+    _good, bad_t = parse_telemetry(raw)
+    _good, bad_l = parse_rul_labels(raw)
+    return bad_t.select("file", "line_no", "text", F.lit("telemetry").alias("kind")).unionByName(
+        bad_l.select("file", "line_no", "text", F.lit("label").alias("kind")))
