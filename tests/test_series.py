@@ -56,9 +56,14 @@ def long_series(spark):
     return spark.createDataFrame(rows, "unit long, cycle long, sensor_2 double")
 
 
-def test_segmented_layout_equals_whole_units(spark):
+import pytest
+
+
+@pytest.mark.parametrize("limit", [500_000, 0])
+def test_segmented_layout_equals_whole_units(spark, limit):
     df = long_series(spark)
-    small = SeriesLayout(segment_cycles=32, tail_cycles=8)
+    # limit 0 forces the distributed halo plan instead of the collected one
+    small = SeriesLayout(segment_cycles=32, tail_cycles=8, broadcast_limit=limit)
     for f in (lambda lay: add_rolling_means(df, ["sensor_2"], 5, lay),
               lambda lay: add_deltas(df, ["sensor_2"], lay)):
         a, b = f(small), f(WHOLE)

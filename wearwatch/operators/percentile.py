@@ -21,14 +21,24 @@ from pyspark.sql import functions as F
 from wearwatch.operators.lineage import cut_lineage
 
 DEFAULT_ACCURACY = 20_000
+MAX_LARGE_GROUPS = 1_000_000
 
 
 def exact_percentile(df: DataFrame, by: list[str], value: str, p: float,
                      accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Rows ``(*by, n, threshold)`` with the exact interpolated ``p``-th percentile (0 to 100)
-    of the non-null ``value`` of each group that has any."""
+    of the non-null ``value`` of each group that has any.
+
+    Group sizes are counted first. Groups of at most ``2 * accuracy`` values (a bounded buffer)
+    use Spark's exact aggregate; larger groups select inside a sketch bracket."""
     v = F.col(value)
     src = cut_lineage(df.where(v.isNotNull()).select(*by, v.cast("double").alias("_v")))
+    small = 2 * accuracy
+    large = src.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > small)
+    large_keys = large.select(*by).limit(MAX_LARGE_GROUPS + 1).collect()
+    exact = F.expr(f"percentile(_v, {float(p) / 100.0!r}D)")
+    if not large_keys:
+        return src.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), exact.alias("threshold"))
     margin = 3.0 / accuracy
     q_lo, q_hi = max(p / 100.0 - margin, 0.0), min(p / 100.0 + margin, 1.0)
     stats = src.groupBy(*by).agg(
@@ -36,7 +46,7 @@ def exact_percentile(df: DataFrame, by: list[str], value: str, p: float,
         F.percentile_approx("_v", F.array(F.lit(q_lo), F.lit(q_hi)), accuracy).alias("_br"),
     ).withColumn("_p", F.lit(float(p)))
     src = src.withColumn("_p", F.lit(float(p)))
-    return _select_in_bracket(src, stats, by, p, small=2 * accuracy).drop("percentile")
+    return _select_in_bracket(src, stats, by, p, small=small).drop("percentile")
 
 
 def _select_in_bracket(src: DataFrame, stats: DataFrame, by: list[str], p: float, small: int) -> DataFrame:

@@ -11,7 +11,8 @@ Gaps in ``cycle`` make the row count of a cycle range unknown in advance. A smal
 rows per (unit, segment) and rows in each segment's last ``tail_cycles`` cycles, says
 for every segment which earlier segments feed it and whether their tail suffices. Only units
 spanning more than one segment appear in that plan, so it is tiny and is broadcast after its
-size is checked; beyond the limit it is joined normally.
+size is checked; beyond the limit it is joined normally. Units that fit in one segment (all of
+them, usually) need no plan at all, which one small aggregate establishes first.
 """
 
 from __future__ import annotations
@@ -84,14 +85,30 @@ class SeriesLayout:
         """Rows tagged with their segment, plus halo copies of the ``lookback`` rows that precede
         each segment (``_halo`` true). Evaluate frames over ``window()``, then drop halo rows."""
         d = df.withColumn(_CHUNK, F.floor(F.col(self.order) / F.lit(self.segment_cycles)).cast("long"))
+        plain = d.withColumn(SEG, F.col(_CHUNK)).withColumn(HALO, F.lit(False)).drop(_CHUNK)
         if lookback <= 0:
-            return d.withColumn(SEG, F.col(_CHUNK)).withColumn(HALO, F.lit(False)).drop(_CHUNK)
-        plan = self._halo_plan(d, lookback)
-        n_plan = plan.count()
-        if n_plan == 0:
-            return d.withColumn(SEG, F.col(_CHUNK)).withColumn(HALO, F.lit(False)).drop(_CHUNK)
-        if n_plan <= self.broadcast_limit:
-            plan = F.broadcast(plan)
+            return plain
+        # Units spanning several segments: at most rows / segment_cycles of them, usually none.
+        spans = (d.groupBy(self.key).agg(F.min(_CHUNK).alias("_lo"), F.max(_CHUNK).alias("_hi"))
+                 .where(F.col("_hi") > F.col("_lo")).select(self.key))
+        long_units = spans.limit(self.broadcast_limit + 1).collect()
+        if not long_units:
+            return plain
+        spark = df.sparkSession
+        plan = None
+        if len(long_units) <= self.broadcast_limit:
+            units = F.broadcast(spark.createDataFrame(long_units, spans.schema))
+            tail_start = (F.col(_CHUNK) + 1) * self.segment_cycles - self.tail_cycles
+            counts = (d.join(units, self.key, "left_semi").groupBy(self.key, _CHUNK)
+                      .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(self.order) >= tail_start).alias("nt"))
+                      .limit(self.broadcast_limit + 1).collect())
+            if len(counts) <= self.broadcast_limit:
+                schema = f"{self.key} {dict(d.dtypes)[self.key]}, {_CHUNK} bigint, " \
+                         "_targets array<struct<seg:bigint,whole:boolean>>"
+                rows = halo_targets([(r[self.key], r[_CHUNK], r["n"], r["nt"]) for r in counts], lookback)
+                plan = F.broadcast(spark.createDataFrame(rows, schema))
+        if plan is None:
+            plan = self._halo_plan(d, lookback)
         tail_start = (F.col(_CHUNK) + 1) * self.segment_cycles - self.tail_cycles
         j = d.join(plan, [self.key, _CHUNK], "left")
         own = F.array(F.struct(F.col(_CHUNK).alias("seg"), F.lit(False).alias("halo")))
@@ -105,6 +122,33 @@ class SeriesLayout:
                 .drop("_copy", "_targets", _CHUNK))
 
 
+def halo_targets(counts: list[tuple], lookback: int) -> list[tuple]:
+    """The halo plan from per-segment counts ``(key, segment, rows, tail rows)`` of units that
+    span several segments (a bounded summary, a few entries per long unit): for each source
+    segment, the later segments it feeds and whether they need all of its rows or its tail."""
+    by_key: dict = {}
+    for key, seg, n, nt in counts:
+        by_key.setdefault(key, []).append((seg, n, nt))
+    out = []
+    for key, segs in by_key.items():
+        segs.sort()
+        cum, total = [], 0
+        for _seg, n, _nt in segs:
+            total += n
+            cum.append(total)
+        targets: dict[int, list] = {}
+        for k in range(1, len(segs)):
+            before = cum[k] - segs[k][1]
+            first_needed = max(before - lookback + 1, 1)
+            j = k - 1
+            while j >= 0 and cum[j] >= first_needed:
+                needed = min(segs[j][1], cum[j] - before + lookback)
+                targets.setdefault(j, []).append((segs[k][0], needed > segs[j][2]))
+                j -= 1
+        out += [(key, segs[j][0], t) for j, t in targets.items()]
+    return out
+
+
 DEFAULT_LAYOUT = SeriesLayout()
 
 

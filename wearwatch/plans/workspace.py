@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wearwatch.operators.evaluation import near_failure_labels
 from wearwatch.operators.features import healthy_rows
 from wearwatch.operators.gaussian import GaussianDetector, GaussianModel
+from wearwatch.operators.lineage import cut_lineage
 from wearwatch.operators.series import DEFAULT_LAYOUT, SeriesLayout
 from wearwatch.sources.readings import clean_readings
 
@@ -40,6 +41,7 @@ class Workspace:
         self.layout = layout
         self.materialize = materialize
         self._models: dict[tuple, GaussianModel] = {}
+        self._frames: dict[tuple, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
@@ -71,7 +73,12 @@ class Workspace:
         return self.clean.where(F.col("split") == "test")
 
     def healthy(self, tail_cycles: int = 30) -> DataFrame:
-        return healthy_rows(self.train, tail_cycles)
+        """Healthy training rows; written once per session to the checkpoint folder, since
+        statistics, calibration, windows and profiles all read them."""
+        key = ("healthy", tail_cycles)
+        if key not in self._frames:
+            self._frames[key] = cut_lineage(healthy_rows(self.train, tail_cycles))
+        return self._frames[key]
 
     @property
     def labels(self) -> DataFrame:
