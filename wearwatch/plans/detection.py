@@ -77,10 +77,10 @@ def flag_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(FLEET, "unit", "cycle", "score", m.threshold_col().alias("threshold"), "is_anomaly")
 
 
-def unit_fleet(rows: DataFrame = None):
+def unit_fleet():
     """Aggregate giving a unit's fleet: that of its highest-cycle row among the rows grouped
     (a unit normally never changes fleet; this makes the choice deterministic if it does)."""
-    return F.max(F.struct(F.col("cycle"), F.col(FLEET))).getField(FLEET).alias(FLEET)
+    return F.max_by(F.col(FLEET), F.col("cycle")).alias(FLEET)
 
 
 def unit_split():

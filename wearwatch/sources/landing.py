@@ -44,7 +44,9 @@ def _lines(raw: DataFrame) -> DataFrame:
 
 def tokenised_telemetry(raw: DataFrame) -> DataFrame:
     base = _base_name()
-    rows = _lines(raw).where(base.startswith("train_") | base.startswith("test_"))
+    # ``contains`` reaches the parquet scan as a pushed filter; the exact test follows
+    pre = F.col("file").contains("train_") | F.col("file").contains("test_")
+    rows = _lines(raw.where(pre)).where(base.startswith("train_") | base.startswith("test_"))
     return rows.withColumn("_tok", F.regexp_extract_all(F.col("line"), F.lit(TOKEN), 0)).where(
         F.size("_tok") > 0)
 
@@ -81,7 +83,7 @@ def parse_rul_labels(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(labels, quarantine) from landed label files. Non-blank lines of a file are numbered
     1, 2, ... in line order; a numbered line holding one unsigned integer labels that unit."""
     base = _base_name()
-    rows = _lines(raw).where(base.startswith("RUL_"))
+    rows = _lines(raw.where(F.col("file").contains("RUL_"))).where(base.startswith("RUL_"))
     rows = rows.withColumn("_tok", F.regexp_extract_all(F.col("line"), F.lit(TOKEN), 0)).where(F.size("_tok") > 0)
     # A label file holds one line per test unit of one fleet: numbering within a file is a
     # bounded window, and many files spread over many tasks.
