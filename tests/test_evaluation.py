@@ -1,0 +1,25 @@
+"""Ranged running sums equal a direct per-key scan, with ties, NULLs and skewed keys."""
+
+import numpy as np
+
+from wearwatch.operators.evaluation import running_sums_desc
+
+
+def test_running_sums_match_direct_scan(spark):
+    rng = np.random.default_rng(7)
+    rows = []
+    for key, n in ((1, 900), (2, 40), (3, 1)):
+        for _ in range(n):
+            score = None if rng.random() < 0.02 else float(rng.integers(0, 300)) / 7.0
+            rows.append((key, score, int(rng.integers(0, 2)), int(rng.integers(0, 3))))
+    df = spark.createDataFrame(rows, "k int, s double, a long, b long")
+    out = {(r["k"], r["s"]): (r["a_run"], r["b_run"])
+           for r in running_sums_desc(df, "k", "s", ["a", "b"], ranges=5).collect()}
+    want = {}
+    for k, s, _, _ in rows:
+        if s is None:
+            continue
+        above = [(a, b) for k2, s2, a, b in rows if k2 == k and s2 is not None and s2 >= s]
+        want[(k, s)] = (sum(a for a, _ in above), sum(b for _, b in above))
+    assert out == want
+    assert running_sums_desc(df, "k", "s", ["a"], ranges=5).count() == sum(1 for r in rows if r[1] is not None)

@@ -111,3 +111,31 @@ def class_overlap(rows: DataFrame, by: list[str]) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("anomalous"),
     )
     return agg.withColumn("overlap_ratio", ratio(F.col("overlapping"), F.col("anomalous")))
+
+
+def running_sums_desc(df: DataFrame, key: str, order: str, values: list[str], ranges: int = 64) -> DataFrame:
+    """Add, per ``key``, running sums of ``values`` over rows in descending ``order`` (rows with
+    the same ``order`` value count together), as ``<value>_run`` columns.
+
+    A window over a whole key would hold all of a key's rows in one task. Instead each key's
+    ``order`` values are cut into ``ranges`` contiguous ranges at approximate quantiles; running
+    sums are taken within each range in parallel and shifted by the totals of the ranges above,
+    which form a table of at most ``ranges`` rows per key. Rows with a NULL ``order`` are left
+    out."""
+    from pyspark.sql import Window
+
+    rows = df.where(F.col(order).isNotNull())
+    cuts = rows.groupBy(key).agg(F.percentile_approx(
+        F.col(order).cast("double"), [i / ranges for i in range(1, ranges)], 10_000).alias("_cuts"))
+    # range 0 holds the largest values: the number of cuts at or above a value
+    tagged = rows.join(cuts, key).withColumn(
+        "_g", F.size(F.filter(F.col("_cuts"), lambda c: c >= F.col(order).cast("double")))).drop("_cuts")
+    tot = tagged.groupBy(key, "_g").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    above = Window.partitionBy(key).orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    offs = tot.select(key, "_g", *[F.coalesce(F.sum(f"_t_{v}").over(above), F.lit(0)).alias(f"_o_{v}")
+                                   for v in values])
+    inside = Window.partitionBy(key, "_g").orderBy(F.col(order).desc()).rangeBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(offs, [key, "_g"])
+    for v in values:
+        out = out.withColumn(f"{v}_run", F.sum(v).over(inside) + F.col(f"_o_{v}"))
+    return out.drop("_g", *[f"_o_{v}" for v in values])

@@ -11,6 +11,7 @@ from wearwatch.operators.evaluation import (
     classification_report as report_of,
     confusion,
     ratio,
+    running_sums_desc,
     with_rates,
 )
 from wearwatch.operators.features import FLEET, with_last_cycle
@@ -261,9 +262,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
                                   F.count_if(F.col("label") == 0).alias("N"))
     by_score = rows.where(F.col("score").isNotNull()).groupBy(FLEET, "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
-    from pyspark.sql import Window
-    w = Window.partitionBy(FLEET).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    c = by_score.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w)).join(tot, FLEET)
+    c = running_sums_desc(by_score, FLEET, "score", ["pos", "neg"]).withColumnsRenamed(
+        {"pos_run": "tp", "neg_run": "fp"}).join(tot, FLEET)
     c = c.withColumn("fn", F.col("P") - F.col("tp")).withColumn("tn", F.col("N") - F.col("fp"))
     return c.select(FLEET, F.col("score").alias("threshold"), "tp", "fp", "fn", "tn",
                     ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
