@@ -1,8 +1,8 @@
-"""Ranged running sums equal a direct per-key scan, with ties, NULLs and skewed keys."""
+"""Ranged running sums and row numbers equal a direct per-key scan, with ties, NULLs and skewed keys."""
 
 import numpy as np
 
-from wearwatch.operators.evaluation import running_sums_desc
+from wearwatch.operators.evaluation import ranged_row_number, running_sums_desc
 
 
 def test_running_sums_match_direct_scan(spark):
@@ -23,3 +23,22 @@ def test_running_sums_match_direct_scan(spark):
         want[(k, s)] = (sum(a for a, _ in above), sum(b for _, b in above))
     assert out == want
     assert running_sums_desc(df, "k", "s", ["a"], ranges=5).count() == sum(1 for r in rows if r[1] is not None)
+
+
+def test_ranged_row_number_matches_sorting(spark):
+    import datetime as dt
+
+    rng = np.random.default_rng(11)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(1200):
+        key = 1 if i < 1000 else int(rng.integers(2, 5))
+        ts = None if rng.random() < 0.03 else t0 + dt.timedelta(seconds=int(rng.integers(0, 400)))
+        rows.append((key, ts, i))
+    df = spark.createDataFrame(rows, "k int, ts timestamp, id long")
+    got = {(r["k"], r["id"]): r["n"] for r in ranged_row_number(df, "k", ["ts", "id"], "n", ranges=6).collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1] is not None, r[1] or t0, r[2]))
+        want.update({(key, r[2]): n for n, r in enumerate(mine, 1)})
+    assert got == want
