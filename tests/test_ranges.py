@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from wearwatch.operators.evaluation import ranged_row_number, running_sums_desc
+from wearwatch.operators.ranges import ranged_row_number, running_sums_desc
 
 
 def test_running_sums_match_direct_scan(spark):

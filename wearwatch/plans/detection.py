@@ -11,11 +11,11 @@ from wearwatch.operators.evaluation import (
     classification_report as report_of,
     confusion,
     ratio,
-    running_sums_desc,
     with_rates,
 )
 from wearwatch.operators.features import FLEET, with_last_cycle
 from wearwatch.operators.percentile import approx_quantiles, group_percentiles
+from wearwatch.operators.ranges import running_sums_desc
 from wearwatch.plans.workspace import Workspace
 
 POINTWISE = 1

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.operators.ranges import ranged_row_number
 from wearwatch.schema import TEXT_FIELDS
 
 # Token: a maximal run of characters other than ASCII space, tab, CR, LF, VT and FF.
@@ -85,11 +86,8 @@ def parse_rul_labels(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     base = _base_name()
     rows = _lines(raw.where(F.col("file").contains("RUL_"))).where(base.startswith("RUL_"))
     rows = rows.withColumn("_tok", F.regexp_extract_all(F.col("line"), F.lit(TOKEN), 0)).where(F.size("_tok") > 0)
-    # A label file holds one line per test unit of one fleet: numbering within a file is a
-    # bounded window, and many files spread over many tasks.
-    from pyspark.sql import Window
-
-    rows = rows.withColumn("unit", F.row_number().over(Window.partitionBy("file").orderBy("line_no")).cast("long"))
+    # lines are numbered within ranges of line numbers, so one large file is not one task
+    rows = ranged_row_number(rows, "file", ["line_no"], "unit")
     ok = (F.size("_tok") == 1) & F.col("_tok")[0].rlike(UNSIGNED_INT) & F.col("_tok")[0].try_cast("long").isNotNull()
     rows = rows.withColumn("_ok", ok)
     good = rows.where(F.col("_ok")).select("file", _fleet().alias("fd_id"), "unit",
