@@ -1,11 +1,13 @@
-"""Cleaning the reading feed: replays, resends, ties, NaN, and incremental merging."""
+"""Cleaning the reading feed: replays, resends, ties, NaN, incremental merging and late arrivals."""
 
 import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from wearwatch.plans.quality import late_flags
 from wearwatch.schema import READINGS_SCHEMA, SENSORS
 from wearwatch.sources.readings import CleanTable, clean_readings, quarantine
 
@@ -51,3 +53,18 @@ def test_incremental_merge_equals_batch(spark):
     assert got.exceptAll(exp.select(*got.columns)).count() == 0
     # the late row released the tied key
     assert got.where("unit = 1 AND cycle = 3").first()["sensor_2"] == 3.2
+
+
+def test_late_flags_match_direct_scan(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for unit, n in ((1, 300), (2, 25)):
+        for _ in range(n):
+            cycle = None if rng.random() < 0.03 else int(rng.integers(0, 60))
+            rows.append((unit, cycle, T0 + dt.timedelta(minutes=int(rng.integers(0, 500)))))
+    df = spark.createDataFrame(rows, "unit long, cycle long, ingested_at timestamp")
+    got = sorted((r["unit"], r["cycle"], r["ingested_at"], r["late"])
+                 for r in late_flags(df, segment_cycles=8).collect())
+    want = sorted((u, c, t, any(u2 == u and c2 is not None and c2 > c and t2 < t for u2, c2, t2 in rows))
+                  for u, c, t in rows if c is not None)
+    assert got == want

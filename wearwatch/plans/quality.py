@@ -84,7 +84,9 @@ def late_flags(rows: DataFrame, segment_cycles: int = LATE_SEGMENT_CYCLES) -> Da
     ws = Window.partitionBy("unit").orderBy(F.col("_seg").desc()).rowsBetween(Window.unboundedPreceding, -1)
     seg = seg.select("unit", "_seg", F.min("_m").over(ws).alias("_after_segments"))
     j = r.join(seg, ["unit", "_seg"])
-    wr = Window.partitionBy("unit", "_seg").orderBy("cycle").rangeBetween(1, Window.unboundedFollowing)
+    # higher cycles as a growing frame in descending order: Spark adds each row once, where a
+    # frame ending at UNBOUNDED FOLLOWING is re-aggregated for every row
+    wr = Window.partitionBy("unit", "_seg").orderBy(F.col("cycle").desc()).rangeBetween(Window.unboundedPreceding, -1)
     after = F.least(F.min("ingested_at").over(wr), F.col("_after_segments"))
     return j.withColumn("late", F.coalesce(after < F.col("ingested_at"), F.lit(False))).drop("_seg", "_after_segments")
 
