@@ -79,6 +79,11 @@ SCHEMAS = {
 }
 
 
+def _columns(out: dict[str, list]) -> pd.DataFrame:
+    # object columns: pandas types an empty list as float64, which Arrow cannot turn into an array
+    return pd.DataFrame({c: pd.Series(v, dtype=object) for c, v in out.items()})
+
+
 def _window_scorer(dets: list[store.Detector], mode: str, sample: bool, seed: int):
     nets = {d.detector_id: (d.weights, d.window_size, d.latent_dim, len(d.features)) for d in dets}
     cols = [c.split()[0] for c in SCHEMAS[mode].split(", ")]
@@ -89,7 +94,7 @@ def _window_scorer(dets: list[store.Detector], mode: str, sample: bool, seed: in
         p, w, latent, f = nets[det]
         n = len(pdf)
         if n < w:
-            return pd.DataFrame({c: [] for c in cols})
+            return _columns({c: [] for c in cols})
         x = _matrix(pdf["x"], f)
         cycles = pdf["cycle"].to_numpy()
         halo = pdf[HALO].to_numpy()
@@ -131,7 +136,7 @@ def _window_scorer(dets: list[store.Detector], mode: str, sample: bool, seed: in
                     for j, v in zip(idx, res[c]):
                         vals[j] = v.tolist() if isinstance(v, np.ndarray) else float(v)
                 out[c] += vals
-        return pd.DataFrame(out)
+        return _columns(out)
 
     return run
 

@@ -106,6 +106,8 @@ def shuffled_order(windows: DataFrame, epochs: int, seed: int = SEED, batch_size
     spark = windows.sparkSession
     counts = {r[FLEET]: r["n"] for r in windows.groupBy(FLEET).agg(F.count(F.lit(1)).alias("n")).collect()}
     buckets = {k: max(1, math.ceil(n / SHUFFLE_BUCKET_ROWS)) for k, n in counts.items()}
+    if not buckets:
+        return spark.createDataFrame([], f"{FLEET} int, epoch int, batch long, unit long, end_cycle long")
     e = windows.select(FLEET, "unit", "end_cycle").withColumn(
         "epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     h = _order_key(seed, F.col("epoch"))
