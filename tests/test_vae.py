@@ -132,3 +132,15 @@ def test_window_errors_match_brute_force(spark, data_root, detector_id):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert (got[k] is None and v is None) or abs(got[k] - v) <= 1e-9 * max(1.0, abs(v))
+
+
+def test_encoding_handles_units_without_complete_windows(spark, data_root):
+    from wearwatch.plans import reconstruction
+
+    # the odd tables hold short units and missing cells, so some groups yield no window at all
+    d = os.path.join(data_root, "odd")
+    got = reconstruction.encode_windows(spark, d).collect()
+    assert got
+    for r in got:
+        assert (r["mu"] is None) == (r["log_var"] is None)
+        assert r["mu"] is None or len(r["mu"]) == len(r["log_var"]) > 0
