@@ -5,13 +5,13 @@ import os
 import pytest
 
 from tests.oracle import compare
-from wearwatch.plans import detection, features, landing, quality, reference_sql, sweeps
+from wearwatch.plans import detection, features, landing, quality, reference_sql, sweeps, training
 
 JOBS = {
     name[:-4].lower(): getattr(reference_sql, name)
     for name in dir(reference_sql) if name.endswith("_SQL")
 }
-MODULES = (features, detection, quality, sweeps, landing)
+MODULES = (features, detection, quality, sweeps, landing, training)
 
 
 def job(name):

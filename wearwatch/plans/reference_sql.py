@@ -425,3 +425,23 @@ n AS (SELECT *, row_number() OVER (PARTITION BY file ORDER BY line_no) AS unit F
 SELECT file, CAST(regexp_extract(file, '([0-9])\\.txt$', 1) AS INTEGER) AS fd_id, CAST(unit AS BIGINT) AS unit,
        CAST(tok[1] AS BIGINT) AS rul
 FROM n WHERE len(tok) = 1 AND regexp_full_match(tok[1], '[0-9]+') AND TRY_CAST(tok[1] AS BIGINT) IS NOT NULL"""
+
+_FEATURE_POS = "CAST(substr(h.sensor, 8) AS INTEGER)"
+
+PREPARE_TRAINING_WINDOWS_SQL = f"""WITH {CLEAN}, {SELECTION}, {healthy()},
+hl AS (SELECT fd_id, unit, cycle, sensor, x,
+              coalesce(x - lag(x) OVER (PARTITION BY unit, sensor ORDER BY cycle), 0.0) AS dx FROM {_long("healthy")}),
+f AS (SELECT h.fd_id, h.unit, h.cycle, h.sensor AS feature, {_FEATURE_POS} AS pos, h.x
+      FROM hl h JOIN kept k USING (fd_id, sensor)
+      UNION ALL
+      SELECT h.fd_id, h.unit, h.cycle, 'd_' || h.sensor, 100 + {_FEATURE_POS}, h.dx
+      FROM hl h JOIN kept k USING (fd_id, sensor)),
+fs AS (SELECT fd_id, feature, avg(x) AS mu, stddev_samp(x) AS sd FROM f GROUP BY fd_id, feature),
+z AS (SELECT f.fd_id, f.unit, f.cycle, f.pos, {_std("f.x")} AS v FROM f JOIN fs USING (fd_id, feature)),
+r AS (SELECT fd_id, unit, cycle, list(v ORDER BY pos) AS vec, bool_or(v IS NULL) AS gap
+      FROM z GROUP BY fd_id, unit, cycle),
+w AS (SELECT fd_id, unit, cycle AS end_cycle, first_value(cycle) OVER win AS start_cycle,
+             list(vec ORDER BY cycle) OVER win AS "window", count(*) OVER win AS n,
+             sum(CAST(gap AS INTEGER)) OVER win AS gaps
+      FROM r WINDOW win AS (PARTITION BY unit ORDER BY cycle ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+SELECT fd_id, unit, start_cycle, end_cycle, "window" FROM w WHERE n = 30 AND gaps = 0"""

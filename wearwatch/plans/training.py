@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearwatch.functions import signed_ratio, table_lookup
+from wearwatch.functions import signed_ratio
 from wearwatch.functions.shipping import ship_package_by_value
 from wearwatch.operators import vae
 from wearwatch.operators.features import FLEET, add_deltas, feature_moments
@@ -64,18 +64,23 @@ def fleet_features(ws: Workspace, use_delta: bool = True) -> tuple[dict[int, lis
     return names, mean, std
 
 
+def _literal(v: float | None) -> F.Column:
+    return F.lit(None).cast("double") if v is None else F.lit(float(v))
+
+
 def training_windows(ws: Workspace, window: int = WINDOW, use_delta: bool = True) -> tuple[DataFrame, dict, dict, dict]:
     """Standardised healthy windows of every fleet (no epsilon; windows with a NULL cell are
     left out), plus the per-fleet feature names and statistics used."""
     names, mean, std = fleet_features(ws, use_delta)
     sensors = sorted({s for v in names.values() for s in v if not s.startswith("d_")}, key=sensor_number)
     h = add_deltas(ws.healthy(30).select(FLEET, "unit", "cycle", *sensors), sensors, ws.layout)
-    allf = sensors + [delta_name(s) for s in sensors]
-    z = {f: signed_ratio(F.col(f) - table_lookup(F.col(FLEET), {k: mean.get(k, {}).get(f) for k in names}),
-                         table_lookup(F.col(FLEET), {k: std.get(k, {}).get(f) for k in names})) for f in allf}
+    # each fleet's branch standardises with its own statistics as literals, so every feature is
+    # one subtraction and division (no per-row map lookups, and the projection stays small
+    # enough for whole-stage code generation)
     vec = None
     for k, fs in names.items():
-        arr = F.array(*[z[f] for f in fs]) if fs else F.array().cast("array<double>")
+        z = [signed_ratio(F.col(f) - _literal(mean.get(k, {}).get(f)), _literal(std.get(k, {}).get(f))) for f in fs]
+        arr = F.array(*z) if fs else F.array().cast("array<double>")
         vec = F.when(F.col(FLEET) == k, arr) if vec is None else vec.when(F.col(FLEET) == k, arr)
     rows = h.select(FLEET, "unit", "cycle", vec.alias("_x"))
     w = ws.layout.window(-(window - 1), 0)
