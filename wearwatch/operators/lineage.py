@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
@@ -13,7 +14,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's checkpoint folder and continue from the written copy, so
     that later stages reading it several times do not recompute its upstream, and a lost
     executor does not send the job back to the raw input. Without a configured checkpoint
-    folder the DataFrame is returned unchanged (recomputed where needed, still correct)."""
-    if checkpoint_dir_set(df):
-        return df.checkpoint(eager=True)
-    return df
+    folder the DataFrame is returned unchanged (recomputed where needed, still correct).
+
+    The rows are persisted while the checkpoint is written: an eager checkpoint runs one job to
+    count the rows and another to write them, and without the persisted copy the second job
+    would compute the plan again. The persisted copy is released once the files are written."""
+    if not checkpoint_dir_set(df):
+        return df
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
