@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.llm.mixing import mix_sources, word_count
+from wearwatch.llm.packing import pack, pieces
 from wearwatch.llm.quality_rules import judge_quality
+from wearwatch.llm.tables import new_path, stored
+from wearwatch.llm.token_files import read_token_files, write_token_files
 from wearwatch.llm.toxicity import ToxicityModel, score_toxicity
 
 
@@ -29,3 +33,23 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every document and whether the quality rules keep it."""
     return judge_quality(read(spark, data_dir, "documents"))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix takes, with its source's size and target."""
+    docs = read(spark, data_dir, "documents")
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    return mix_sources(sized, F.col("size")).select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to packed files and list what the files hold."""
+    path = new_path(spark)
+    write_token_files(read(spark, data_dir, "documents"), path)
+    return read_token_files(spark.read.parquet(path)).drop("ids")
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's pieces in sequences of at most 4096 tokens."""
+    return pack(stored(pieces(read(spark, data_dir, "documents"), 4096)), 4096)

@@ -100,8 +100,8 @@ def _train(config: ToxicityConfig):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for b in batches for r in zip(*(b.column(k).to_pylist() for k in range(3)), strict=True)]
         rows.sort()
-        bias = np.array([1 << config.hash_bits], np.int64)
-        examples = [(np.concatenate([np.frombuffer(s, np.int32).astype(np.int64), bias]), y) for _, s, y in rows]
+        bias = np.array([1 << config.hash_bits], np.int32)
+        examples = [(np.concatenate([np.frombuffer(s, np.int32), bias]), y) for _, s, y in rows]
         slot, weight = _ftrl(examples, config)
         yield pa.record_batch([pa.array(slot, pa.int64()), pa.array(weight, pa.float64())], ["slot", "weight"])
     return run
