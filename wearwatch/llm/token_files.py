@@ -50,14 +50,15 @@ def pack_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     ids = ids.astype(np.uint64)
     fits = np.zeros(n, np.int8)
-    top, width = ids.copy(), 1
+    top, width = np.minimum(ids, np.uint64(0xFFFFFFFF)).astype(np.uint32), 1
     for selector, count in enumerate(PER_WORD.tolist()):
         while width < count:
             step = min(width, count - width)
             if step < n:
                 top[:n - step] = np.maximum(top[:n - step], top[step:])
             width += step
-        fits[top < np.uint64(1 << (60 // count))] = selector
+        if width > 1:
+            fits[top < (1 << (60 // count))] = selector
     most = np.searchsorted(PER_WORD, np.arange(RUN + 1), "right") - 1
     starts = np.arange(0, n, RUN)
     ends = np.minimum(starts + RUN, n)
@@ -110,8 +111,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None)
      .mapInArrow(run, FILE_SCHEMA).write.parquet(path))
 
 
-def read_token_files(files: DataFrame) -> DataFrame:
-    """Per document of token files: doc_id, start, n_tokens, ids_crc32 and ids.
+def read_token_files(files: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Per document of token files: doc_id, start, n_tokens, ids_crc32 and, if wanted, ids.
 
     start: ids of all documents before it, over all files. ids_crc32: checksum of the ids as
     little-endian unsigned 32-bit integers.
@@ -127,17 +128,20 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 starts = ends - n_tokens
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
                 n = len(ends)
-                yield pa.record_batch(
-                    [pa.array([row["part"]] * n, pa.int32()), pa.array([row["block"]] * n, pa.int32()),
-                     pa.array(row["doc_ids"], pa.int64()), pa.array(starts), pa.array(n_tokens), pa.array(sums, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(np.append(starts, ends[-1]), pa.int32()), pa.array(ids, pa.uint32()).cast(pa.int64()))],
-                    ["part", "block", "doc_id", "within", "n_tokens", "ids_crc32", "ids"])
-
-    docs = files.mapInArrow(run, "part int, block int, doc_id long, within long, n_tokens long, ids_crc32 long, ids array<long>")
+                columns = {"part": pa.array([row["part"]] * n, pa.int32()), "block": pa.array([row["block"]] * n, pa.int32()),
+                           "doc_id": pa.array(row["doc_ids"], pa.int64()), "within": pa.array(starts),
+                           "n_tokens": pa.array(n_tokens), "ids_crc32": pa.array(sums, pa.int64())}
+                if with_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(np.append(starts, ends[-1]), pa.int32()),
+                                                              pa.array(ids).cast(pa.int64()))
+                yield pa.record_batch(columns)
+
+    schema = "part int, block int, doc_id long, within long, n_tokens long, ids_crc32 long"
+    docs = files.mapInArrow(run, schema + ", ids array<long>" * with_ids)
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before_part = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before_part"))
     blocks = files.select("part", "block", (F.sum("n_ids").over(Window.partitionBy("part").orderBy("block"))
                                             - F.col("n_ids")).alias("before"))
     start = F.col("before_part") + F.col("before") + F.col("within")
     return (docs.join(blocks.join(before_part, "part"), ["part", "block"])
-            .select("doc_id", start.alias("start"), "n_tokens", "ids_crc32", "ids"))
+            .select("doc_id", start.alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids))
