@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.llm.mixing import mix_sources, word_count
 from wearwatch.llm.packing import pack, pieces
+from wearwatch.llm.quality_classifier import QualityClassifier, score_quality
 from wearwatch.llm.quality_rules import judge_quality
+from wearwatch.llm.secrets import SecretTagger, find_secrets
 from wearwatch.llm.tables import new_path, stored
 from wearwatch.llm.token_files import read_token_files, write_token_files
 from wearwatch.llm.toxicity import ToxicityModel, score_toxicity
@@ -47,9 +49,32 @@ def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token ids to packed files and list what the files hold."""
     path = new_path(spark)
     write_token_files(read(spark, data_dir, "documents"), path)
-    return read_token_files(spark.read.parquet(path)).drop("ids")
+    return read_token_files(spark.read.parquet(path), with_ids=False)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's pieces in sequences of at most 4096 tokens."""
     return pack(stored(pieces(read(spark, data_dir, "documents"), 4096)), 4096)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, by a model that never saw the held-out fifth."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    model = QualityClassifier.fit(docs, labels.where(_remainder(5) != 0))
+    return score_quality(docs, model).select(
+        "doc_id", F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of the secrets in every document."""
+    docs = read(spark, data_dir, "documents")
+    found = find_secrets(docs, SecretTagger.fit(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("secrets", lambda s: s["kind"] != "tagged")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
