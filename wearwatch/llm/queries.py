@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.llm.jaccard_join import JoinConfig, near_duplicates
 from wearwatch.llm.mixing import mix_sources, word_count
 from wearwatch.llm.packing import pack, pieces
 from wearwatch.llm.quality_classifier import QualityClassifier, score_quality
@@ -78,3 +79,8 @@ def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
                         count("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 85% or more on four-word shingles."""
+    return near_duplicates(read(spark, data_dir, "documents"), JoinConfig(words=4, percent=85))
