@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.llm.jaccard_join import JoinConfig, near_duplicates
 from wearwatch.llm.mixing import mix_sources, word_count
+from wearwatch.llm.neighbours import build_index, search, usable
 from wearwatch.llm.packing import pack, pieces
 from wearwatch.llm.quality_classifier import QualityClassifier, score_quality
 from wearwatch.llm.quality_rules import judge_quality
@@ -84,3 +85,10 @@ def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 85% or more on four-word shingles."""
     return near_duplicates(read(spark, data_dir, "documents"), JoinConfig(words=4, percent=85))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by a search over all vectors."""
+    rows = usable(read(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    found = search(build_index(rows), rows.where("id % 100 = 0"), 10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
