@@ -27,9 +27,9 @@ from wearwatch.llm.tables import stored
 @dataclass(frozen=True)
 class GraphConfig:
     shard_rows: int = 4096
-    degree: int = 24
-    beam: int = 48
-    relax: float = 1.2
+    degree: int = 32
+    beam: int = 96
+    relax: float = 1.05
     query_block: int = 1024
 
 

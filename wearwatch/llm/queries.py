@@ -11,6 +11,7 @@ from wearwatch.llm.neighbours import build_index, search, usable
 from wearwatch.llm.packing import pack, pieces
 from wearwatch.llm.quality_classifier import QualityClassifier, score_quality
 from wearwatch.llm.quality_rules import judge_quality
+from wearwatch.llm.repeats import remove_repeats
 from wearwatch.llm.secrets import SecretTagger, find_secrets
 from wearwatch.llm.tables import new_path, stored
 from wearwatch.llm.token_files import read_token_files, write_token_files
@@ -92,3 +93,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = usable(read(spark, data_dir, "embeddings"), "vec_id", "embedding")
     found = search(build_index(rows), rows.where("id % 100 = 0"), 10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    return remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
