@@ -26,6 +26,7 @@ def brute_force(texts, config):
 def test_equals_brute_force(docs, odd_texts, monkeypatch, block):
     """Made-up texts: near copies by random edits, with a passage that many share."""
     monkeypatch.setattr(jaccard_join, "_BLOCK", block)
+    monkeypatch.setattr(jaccard_join, "_WIDE_FROM", 100)
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(3))
     passage = [word() for _ in range(12)]

@@ -39,6 +39,9 @@ _SLOT_BITS, _SLICES = 19, 32
 #: Documents per block of a tile, and 64-bit words per bitmap.
 _BLOCK, _BITMAP = 1024, 8
 
+#: Sets of more than so many elements fill that bitmap; they are compared by a wider one as well.
+_WIDE_FROM, _WIDE = 384, 128
+
 
 @dataclass(frozen=True)
 class JoinConfig:
@@ -128,9 +131,7 @@ def _signatures(docs: DataFrame, config: JoinConfig, classes: np.ndarray) -> Dat
                 filled = n > 0
                 sums = [np.where(filled, np.add.reduceat(f(padded), bounds[:-1]), 0).astype(np.int64)
                         for f in (lambda x: x * np.uint64(0x9E3779B97F4A7C15), tb.mix)]
-                bits = np.zeros((len(block), 64 * _BITMAP), np.uint8)
-                np.bitwise_xor.at(bits, (np.repeat(np.arange(len(block)), n), (tb.mix(key) >> np.uint64(55)).astype(np.int64)), 1)
-                maps = np.packbits(bits, axis=1, bitorder="little").view("<i8").reshape(-1)
+                maps = _bitmaps(np.repeat(np.arange(len(block)), n), key, len(block), _BITMAP).view(np.int64).reshape(-1)
                 prefix = config.prefix(n)
                 at = lambda ends: pa.array(np.concatenate([[0], ends]), pa.int32())
                 yield pa.record_batch(
@@ -143,6 +144,14 @@ def _signatures(docs: DataFrame, config: JoinConfig, classes: np.ndarray) -> Dat
         run, "doc_id long, n long, s1 long, s2 long, bits array<long>, prefix array<long>")
 
 
+def _bitmaps(text: np.ndarray, key: np.ndarray, n: int, words: int) -> np.ndarray:
+    """Per text, `words` 64-bit words in which every element flips one bit."""
+    bits = np.zeros((n, 64 * words), np.uint8)
+    slot = tb.mix(key) >> np.uint64(64 - (64 * words).bit_length() + 1)
+    np.bitwise_xor.at(bits, (text, slot.astype(np.int64)), 1)
+    return np.packbits(bits, axis=1, bitorder="little").view("<u8")
+
+
 def _could_link(n_a: Column, n_b: Column, bits_a: Column, bits_b: Column, percent: int) -> Column:
     """Whether the overlap's upper bound from the bitmaps still allows the similarity."""
     apart = F.aggregate(F.zip_with(bits_a, bits_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
@@ -156,8 +165,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, config: JoinConfig, classes: np
         for batch in batches:
             for block in tb.blocks(batch.column("text")):
                 key, bounds = _ordered_sets(block, config.words, classes)
+                wide = [_bitmaps(np.zeros(len(x), np.int64), x, 1, _WIDE).tobytes() if len(x) > _WIDE_FROM else b""
+                        for x in np.split(key, bounds[1:-1])]
                 yield pa.record_batch([batch.column("doc_id").slice(block.first, len(block)).cast(pa.int64()),
-                                       pa.array([x.tobytes() for x in np.split(key, bounds[1:-1])], pa.binary())], ["id", "elements"])
+                                       pa.array(np.diff(bounds)), pa.array(wide, pa.binary()),
+                                       pa.array([x.tobytes() for x in np.split(key, bounds[1:-1])], pa.binary())],
+                                      ["id", "n", "wide", "elements"])
+
+    def possible(n_a: pa.Array, n_b: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
+        total, out = n_a.to_numpy() + n_b.to_numpy(), np.ones(len(a), bool)
+        for i, (x, y) in enumerate(zip(a, b, strict=True)):
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            if len(x) and len(y):
+                apart = int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+                out[i] = 100 * (total[i] - apart) >= config.percent * (total[i] + apart)
+        return pa.array(out)
 
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
@@ -168,9 +190,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, config: JoinConfig, classes: np
         return pa.array(out, pa.bool_())
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(sets, "id long, elements binary"))
+    held = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(
+        sets, "id long, n long, wide binary, elements binary"))
+    wide_a, wide_b = (held.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("wide").alias(f"wide_{k}")) for k in "ab")
+    likely = stored(pairs.join(wide_a, "a").join(wide_b, "b")
+                    .where(F.arrow_udf(possible, "boolean")("n_a", "n_b", "wide_a", "wide_b")).select("a", "b"))
     left, right = (held.select(F.col("id").alias(k), F.col("elements").alias(f"set_{k}")) for k in "ab")
-    return (pairs.join(left, "a").join(right, "b")
+    return (likely.join(left, "a").join(right, "b")
             .where(F.arrow_udf(alike, "boolean")("set_a", "set_b")).select("a", "b"))
 
 
