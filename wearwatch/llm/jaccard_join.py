@@ -6,8 +6,8 @@ join finds every such link or proves it unneeded for the components, without com
 1. Documents with equal sets form a class, and one of them stands for it.
 2. N-grams are ordered rare ones first. Two sets of that similarity share one of the first few
    n-grams of both, so documents meet only under those keys.
-3. Under each key, documents are first compared with the smallest set there. That settles
-   large groups of near copies in one comparison each.
+3. Under each key, documents are first compared with one centre there, in a few rounds with
+   other centres. That settles large groups of near copies in few comparisons each.
 4. Keys where several components still meet are cut into tiles of bounded size, by set size. Within
    a tile, hashed bitmaps bound the overlap of two sets from above, and only pairs from different
    components that could reach the similarity go on.
@@ -39,6 +39,9 @@ _SLOT_BITS, _SLICES = 19, 32
 #: Documents per block of a tile, and 64-bit words per bitmap.
 _BLOCK, _BITMAP = 1024, 8
 
+#: Rounds in which each key's documents are compared with one centre.
+_STAR_ROUNDS = 3
+
 #: Sets of more than so many elements fill that bitmap; they are compared by a wider one as well.
 _WIDE_FROM, _WIDE = 384, 128
 
@@ -200,6 +203,30 @@ def _verified(pairs: DataFrame, docs: DataFrame, config: JoinConfig, classes: np
             .where(F.arrow_udf(alike, "boolean")("set_a", "set_b")).select("a", "b"))
 
 
+def _labelled(met: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Rows of a key with the component each document is in so far."""
+    if known is None:
+        return met.withColumn("component", F.col("id"))
+    return met.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _stars(met: DataFrame, known: DataFrame | None, sets: DataFrame, percent: int, number: int) -> DataFrame:
+    """Candidate pairs of each key's centre with the documents there that it isn't linked with yet.
+
+    A text with many copies is likely the original of its near copies, so it is the first centre;
+    later rounds try other documents.
+    """
+    rows = _labelled(met, known)
+    first = F.lit(0) if number else F.col("copies")
+    centres = rows.groupBy("key").agg(F.max(F.struct(first, F.xxhash64("id", F.lit(number)), "id", "n", "component")).alias("centre"))
+    sizes = (F.least("n", "centre.n"), F.greatest("n", "centre.n"))
+    pairs = (rows.join(centres, "key").where((F.col("component") != F.col("centre.component")) & (100 * sizes[0] >= percent * sizes[1]))
+             .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct())
+    a, b = (sets.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}")) for k in "ab")
+    return stored(pairs.join(a, "a").join(b, "b").where(
+        _could_link(F.col("n_a"), F.col("n_b"), F.col("bits_a"), F.col("bits_b"), percent)).select("a", "b"))
+
+
 def _tile_pairs(percent: int):
     """Candidate pairs within tiles: different components, sizes and bitmaps that allow a link."""
 
@@ -250,22 +277,22 @@ def near_duplicates(docs: DataFrame, config: JoinConfig = JoinConfig()) -> DataF
     classes = _frequency_classes(docs, config.words)
     every = stored(_signatures(docs, config, classes))
     groups = stored(every.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "s1", "s2").agg(
-        F.min(F.struct("doc_id", "bits", "prefix")).alias("first")).select("n", "s1", "s2", "first.*"))
+        F.min(F.struct("doc_id", "bits", "prefix")).alias("first"), F.count("*").alias("copies"))
+        .select("n", "s1", "s2", "first.*", "copies"))
     sets = groups.select(F.col("doc_id").alias("id"), "n", "bits")
 
     by_size = Window.partitionBy("key").orderBy("n", "id")
-    met = stored(groups.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"), "n")
-                 .withColumns({"least": F.first(F.struct("id", "n")).over(by_size), "next": F.lead("id").over(by_size)})
-                 .where("least.id <> id OR next IS NOT NULL").drop("next"))
-    stars = (met.where((F.col("least.id") != F.col("id")) & (100 * F.col("least.n") >= config.percent * F.col("n")))
-             .select(F.col("least.id").alias("a"), F.col("id").alias("b")).distinct())
-    a, b = (sets.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}")) for k in "ab")
-    stars = stored(stars.join(a, "a").join(b, "b")
-                   .where(_could_link(F.col("n_a"), F.col("n_b"), F.col("bits_a"), F.col("bits_b"), config.percent)).select("a", "b"))
-    links = stored(_verified(stars, docs, config, classes))
-    known = components(links).select(F.col("node").alias("id"), "component")
-
-    open_rows = stored(met.drop("least").join(known, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    met = stored(groups.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"), "n", "copies")
+                 .withColumns({"before": F.lag("id").over(by_size), "after": F.lead("id").over(by_size)})
+                 .where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after"))
+    links = known = None
+    for number in range(_STAR_ROUNDS):
+        stars = _stars(met, known, sets, config.percent, number)
+        found = _verified(stars, docs, config, classes)
+        links = stored(found if links is None else links.union(found))
+        known = components(links).select(F.col("node").alias("id"), "component")
+
+    open_rows = stored(_labelled(met, known))
     split = open_rows.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("rows"))
     split = split.where("x <> y").select("key", F.ceil(F.col("rows") / _BLOCK).cast("int").alias("blocks"))
     place = F.floor((F.row_number().over(by_size) - 1) / _BLOCK).cast("int")
