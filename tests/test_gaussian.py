@@ -1,6 +1,6 @@
-"""Gaussian detectors on seeded synthetic telemetry."""
+"""Gaussian detectors on small tables whose statistics are worked out by hand."""
 
-import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wearwatch.functions import abs_zscore
@@ -8,37 +8,39 @@ from wearwatch.operators.gaussian import GaussianDetector
 from wearwatch.schema import SENSORS
 
 
-def healthy_frame(spark, seed=42, shift=None):
-    rng = np.random.default_rng(seed)
-    rows = []
-    for unit in (1, 2, 3):
-        for cycle in range(1, 21):
-            vals = rng.standard_normal(21)
-            rows.append((unit, cycle, 1, "train", 1.0, 1.0, 1.0, *[float(v) for v in vals]))
-    cols = "unit long, cycle long, fd_id int, split string, setting_1 double, setting_2 double, setting_3 double, " + \
-        ", ".join(f"{s} double" for s in SENSORS)
-    return spark.createDataFrame(rows, cols)
+@pytest.fixture
+def two_engines(spark):
+    """Two engines of five cycles. sensor_2 has mean 5 and sample deviation 3, all others are flat."""
+    values = {1: [2.0, 2.0, 2.0, 5.0, 5.0], 2: [5.0, 5.0, 8.0, 8.0, 8.0]}
+    rows = [(unit, cycle, 9, "train", value) for unit, series in values.items() for cycle, value in enumerate(series, 1)]
+    table = spark.createDataFrame(rows, "unit long, cycle long, fd_id int, split string, sensor_2 double")
+    return table.select("*", *[F.lit(7.0).alias(s) for s in SENSORS if s != "sensor_2"])
 
 
-def test_fit_and_flag(spark):
-    df = healthy_frame(spark)
-    model = GaussianDetector(tail_cycles=0).fit(df)
-    p = model.fleets[1]
-    assert p.sensors == SENSORS and p.dropped == []
-    scores = [r["score"] for r in model.score(df).collect()]
-    assert p.threshold is not None and min(scores) <= p.threshold <= max(scores)
-    assert np.percentile(scores, 95) < 3
-    mu, sigma = p.mean["sensor_2"], p.std["sensor_2"]
-    shifted = df.withColumn("sensor_2", F.lit(mu + 5 * sigma))
-    flagged = model.flag(model.score(shifted)).where("is_anomaly").count()
-    assert flagged == shifted.count()
+def deviation():
+    return (6 * 9.0 / 9) ** 0.5  # six values lie 3 from the mean, over ten rows
 
 
-def test_rolling_threshold_in_range(spark):
-    df = healthy_frame(spark)
-    model = GaussianDetector(tail_cycles=0, smoothing=5).fit(df)
-    scores = [r["score"] for r in model.score(df).collect()]
-    assert min(scores) <= model.fleets[1].threshold <= max(scores)
+def test_fit_keeps_the_one_moving_sensor(two_engines):
+    fleet = GaussianDetector(tail_cycles=0).fit(two_engines).fleets[9]
+    assert fleet.sensors == ["sensor_2"] and len(fleet.dropped) == len(SENSORS) - 1
+    assert fleet.mean["sensor_2"] == pytest.approx(5.0) and fleet.std["sensor_2"] == pytest.approx(deviation())
+    assert fleet.threshold == pytest.approx(3 / deviation())
+
+
+def test_flags_only_scores_above_the_threshold(two_engines):
+    model = GaussianDetector(tail_cycles=0).fit(two_engines)
+    assert model.flag(model.score(two_engines)).where("is_anomaly").count() == 0
+    worn = two_engines.withColumn("sensor_2", F.when(F.col("cycle") == 5, 11.0).otherwise(F.col("sensor_2")))
+    flagged = model.flag(model.score(worn)).where("is_anomaly").select("unit", "cycle").collect()
+    assert sorted(map(tuple, flagged)) == [(1, 5), (2, 5)]
+
+
+def test_smoothing_averages_before_scoring(two_engines):
+    model = GaussianDetector(tail_cycles=0, smoothing=5).fit(two_engines)
+    mean, std = model.fleets[9].mean["sensor_2"], model.fleets[9].std["sensor_2"]
+    last = model.score(two_engines).where("unit = 1 AND cycle = 5").first()["score"]
+    assert last == pytest.approx(abs(3.2 - mean) / std)  # (2 + 2 + 2 + 5 + 5) / 5
 
 
 def test_flat_sensor_rules(spark):
@@ -46,20 +48,3 @@ def test_flat_sensor_rules(spark):
                                "x double, m double, s double")
     got = [r[0] for r in df.select(abs_zscore(F.col("x"), F.col("m"), F.col("s"))).collect()]
     assert got == [None, float("inf"), None, 1.0]
-
-
-def test_score_equal_to_threshold_is_not_flagged(spark):
-    df = healthy_frame(spark)
-    model = GaussianDetector(tail_cycles=0).fit(df)
-    scored = model.score(df)
-    top = scored.agg(F.max("score")).first()[0]
-    from dataclasses import replace
-    m2 = model.with_thresholds({1: (top, 1)})
-    assert m2.flag(scored).where("is_anomaly").count() == 0
-    assert replace(m2).fleets[1].threshold == top
-
-
-def test_low_variance_sensor_dropped(spark):
-    df = healthy_frame(spark).withColumn("sensor_1", F.lit(0.0))
-    model = GaussianDetector(tail_cycles=0).fit(df)
-    assert model.fleets[1].dropped == ["sensor_1"] and "sensor_1" not in model.sensors

@@ -37,3 +37,15 @@ def test_label_lines(spark):
     good, bad = parse_rul_labels(raw)
     assert sorted((r["unit"], r["rul"], r["fd_id"]) for r in good.collect()) == [(1, 112, 2), (2, 98, 2), (4, 7, 2)]
     assert [r["unit"] for r in bad.collect()] == [3]
+
+
+def test_odd_line_ends_and_file_names_are_quarantined(spark):
+    """Made-up lines: a number followed by a line separator is no number, and notes are no fleet."""
+    from wearwatch.sources.landing import parse_telemetry
+    line = " ".join(["1", "1", *["0.5"] * 24])
+    raw = spark.createDataFrame([("a/train_FD001.txt", 1, line), ("a/train_FD001.txt", 2, line + "\u0085"),
+                                 ("a/train_FD001.txt", 3, line + "\u2028"), ("a/train_notes.txt", 1, line)],
+                                "file string, line_no long, line string")
+    good, bad = parse_telemetry(raw)
+    assert [r.line_no for r in good.collect()] == [1]
+    assert sorted((r.file, r.line_no) for r in bad.collect()) == [("a/train_FD001.txt", 2), ("a/train_FD001.txt", 3), ("a/train_notes.txt", 1)]

@@ -33,10 +33,10 @@ def f1(p: Column, r: Column) -> Column:
 
 
 def confusion(rows: DataFrame, by: list[str], pred: str = "prediction", label: str = "label") -> DataFrame:
-    """tp, fp, fn, tn and unit count per group."""
+    """tp, fp, fn, tn and count of labelled units per group."""
     p, y = F.col(pred), F.col(label)
     return rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("units"),
+        F.count(y).alias("units"),
         F.count_if((p == 1) & (y == 1)).alias("tp"),
         F.count_if((p == 1) & (y == 0)).alias("fp"),
         F.count_if((p == 0) & (y == 1)).alias("fn"),

@@ -252,7 +252,8 @@ def _labelled(ws: Workspace, units: DataFrame) -> DataFrame:
     dets = _detectors(ws)
     meta = ws.spark.createDataFrame([(d.detector_id, d.fd_id, d.threshold) for d in dets],
                                     "detector_id long, fd_id int, threshold double")
-    lab = ws.labels.join(F.broadcast(meta), "fd_id")
+    # a detector whose fleet has no labels keeps one row without a unit or label
+    lab = meta.join(ws.labels, "fd_id", "left")
     j = lab.join(units.select("detector_id", "unit", F.col("score").alias("_s")), ["detector_id", "unit"], "left")
     score = F.coalesce(F.col("_s"), F.lit(0.0))
     return j.select("detector_id", "fd_id", "unit", score.alias("score"),

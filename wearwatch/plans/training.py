@@ -10,8 +10,7 @@ With one shard this is plain sequential mini-batch training.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
@@ -33,7 +32,6 @@ WINDOW = 30
 SEED = 42
 EPOCHS = 50
 BATCH_SIZE = 64
-SHUFFLE_BUCKET_ROWS = 100_000
 
 
 @dataclass
@@ -45,7 +43,7 @@ class TrainConfig:
     lr: float = 1e-3
     seed: int = SEED
     max_grad_norm: float = 1.0
-    windows_per_shard: int = 4096
+    shards: int = 4  # parallel learners per fleet, averaged after every epoch; raise it for larger fleets
     use_delta_features: bool = True
 
 
@@ -105,19 +103,13 @@ def _order_key(seed: int, epoch) -> F.Column:
 def shuffled_order(windows: DataFrame, epochs: int, seed: int = SEED, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Per fleet and epoch, every window once in a seeded order, cut into batches.
 
-    Ranks are computed without a per-fleet global sort in one task: windows are hashed into
-    buckets of bounded size, bucket counts give each bucket's offset, and rows are ranked within
-    their bucket. The order is (bucket, hash), a function of seed, epoch and window key only."""
-    spark = windows.sparkSession
-    counts = {r[FLEET]: r["n"] for r in windows.groupBy(FLEET).agg(F.count(F.lit(1)).alias("n")).collect()}
-    buckets = {k: max(1, math.ceil(n / SHUFFLE_BUCKET_ROWS)) for k, n in counts.items()}
-    if not buckets:
-        return spark.createDataFrame([], f"{FLEET} int, epoch int, batch long, unit long, end_cycle long")
+    The order is that of a hash of seed, epoch and window key, so further windows never reorder
+    the others. Ranks are computed without a per-fleet global sort in one task: the hash's top ten
+    bits name a bucket, bucket counts give its offset, and rows are ranked within their bucket."""
     e = windows.select(FLEET, "unit", "end_cycle").withColumn(
         "epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     h = _order_key(seed, F.col("epoch"))
-    nb = F.create_map(*[x for k, b in buckets.items() for x in (F.lit(k), F.lit(b))])[F.col(FLEET)]
-    e = e.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), nb.cast("long")))
+    e = e.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 54))
     sizes = e.groupBy(FLEET, "epoch", "_b").agg(F.count(F.lit(1)).alias("_n"))
     wo = Window.partitionBy(FLEET, "epoch").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(wo), F.lit(0)))
@@ -125,7 +117,6 @@ def shuffled_order(windows: DataFrame, epochs: int, seed: int = SEED, batch_size
     wr = Window.partitionBy(FLEET, "epoch", "_b").orderBy("_h", "unit", "end_cycle")
     rank = F.col("_off") + F.row_number().over(wr) - 1
     out = j.withColumn("batch", F.floor(rank / F.lit(batch_size)).cast("long"))
-    del spark
     return out.select(FLEET, F.col("epoch").cast("int"), "batch", "unit", "end_cycle")
 
 
@@ -176,9 +167,7 @@ def train(windows: DataFrame, features: dict[int, int], cfg: TrainConfig) -> tup
     empty = [k for k in features if counts.get(k, 0) == 0]
     if empty:
         raise ValueError(f"no training windows for fleet(s) {sorted(empty)}")
-    shards = {k: max(1, math.ceil(n / cfg.windows_per_shard)) for k, n in counts.items()}
-    nsh = F.create_map(*[x for k, s in shards.items() for x in (F.lit(k), F.lit(s))])[F.col(FLEET)]
-    laid = windows.withColumn("shard", F.pmod(F.xxhash64(F.col("unit"), F.col("end_cycle")), nsh.cast("long")))
+    laid = windows.withColumn("shard", F.pmod(F.xxhash64("unit", "end_cycle"), F.lit(cfg.shards)).cast("long"))
     laid = cut_lineage(laid.repartition(FLEET, "shard"))
     state = {}
     for k, f in features.items():
@@ -207,7 +196,7 @@ def train(windows: DataFrame, features: dict[int, int], cfg: TrainConfig) -> tup
 
 
 def _fit(ws: Workspace, cfg: TrainConfig):
-    key = ("_trained", cfg.epochs, cfg.latent_dim, cfg.seed, cfg.use_delta_features)
+    key = ("_trained", *astuple(cfg))
     if key not in ws.__dict__:
         windows, names, mean, std = training_windows(ws, cfg.window_size, cfg.use_delta_features)
         windows = cut_lineage(windows)

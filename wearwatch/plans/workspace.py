@@ -33,6 +33,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Name, size and time of every input file: what a cached result was computed from."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT,
                  materialize: bool = True):
@@ -40,15 +51,17 @@ class Workspace:
         self.data_dir = data_dir.rstrip("/")
         self.layout = layout
         self.materialize = materialize
+        self.state: tuple = ()
         self._models: dict[tuple, GaussianModel] = {}
         self._frames: dict[tuple, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
         key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir)
-        ws = _REGISTRY.get(key)
-        if ws is None or ws.spark is not spark:
+        ws, state = _REGISTRY.get(key), input_state(spark, data_dir)
+        if ws is None or ws.spark is not spark or ws.state != state:
             ws = _REGISTRY[key] = cls(spark, data_dir)
+            ws.state = state
         return ws
 
     def table(self, name: str) -> DataFrame:
@@ -62,7 +75,7 @@ class Workspace:
             return df
         path = f"{root.rstrip('/')}/wearwatch-clean-{uuid.uuid4().hex}"
         df.write.partitionBy("fd_id", "split").parquet(path)
-        return self.spark.read.parquet(path).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @property
     def train(self) -> DataFrame:

@@ -20,9 +20,9 @@ from wearwatch.schema import TEXT_FIELDS
 
 # Token: a maximal run of characters other than ASCII space, tab, CR, LF, VT and FF.
 TOKEN = r"[^ \t\r\n\x0B\f]+"
-UNSIGNED_INT = r"^[0-9]+$"
+UNSIGNED_INT = r"^[0-9]+\z"
 # Decimal number: optional sign, digits with optional fraction or a fraction alone, optional exponent.
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 N_FIELDS = len(TEXT_FIELDS)
 
 
@@ -31,7 +31,7 @@ def _base_name() -> Column:
 
 
 def _fleet() -> Column:
-    return F.regexp_extract(F.col("file"), r"([0-9])\.txt$", 1).cast("int")
+    return F.regexp_extract(F.col("file"), r"([0-9])\.txt$", 1).try_cast("int")
 
 
 def _folder() -> Column:
@@ -63,14 +63,14 @@ def _valid_telemetry(tok: Column) -> Column:
 def _field(tok: Column, i: int, kind: str) -> Column:
     t = F.get(tok, i)
     if kind == "long":
-        return t.cast("long")
-    return F.when(F.lower(t) == "nan", F.lit(None).cast("double")).otherwise(t.cast("double"))
+        return t.try_cast("long")
+    return F.when(F.lower(t) == "nan", F.lit(None).cast("double")).otherwise(t.try_cast("double"))
 
 
 def parse_telemetry(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(readings, quarantine) from landed telemetry lines. Readings: file, line_no, fd_id, split,
     unit, cycle, setting_1..3, sensor_1..21 (missing trailing fields NULL, 'nan' NULL)."""
-    t = tokenised_telemetry(raw).withColumn("_ok", _valid_telemetry(F.col("_tok")))
+    t = tokenised_telemetry(raw).withColumn("_ok", _valid_telemetry(F.col("_tok")) & _fleet().isNotNull())
     split = F.when(_base_name().startswith("train_"), "train").otherwise("test")
     good = t.where(F.col("_ok")).select(
         "file", "line_no", _fleet().alias("fd_id"), split.alias("split"),
