@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 SPACES = np.zeros(256, bool)

@@ -24,7 +24,7 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
 #: A word cache starts anew beyond so many words, which bounds a worker's memory.
-_MAX_WORDS = 1_000_000
+_MAX_WORDS = 500_000
 
 #: Letters whose lower-case form is one letter and that no normalisation changes.
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-Þß-öø-ÿ]+")

@@ -98,11 +98,13 @@ def _ftrl(examples: list[tuple[np.ndarray, float]], config: ToxicityConfig) -> t
 
 def _train(config: ToxicityConfig):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for b in batches for r in zip(*(b.column(k).to_pylist() for k in range(3)), strict=True)]
-        rows.sort()
-        bias = np.array([1 << config.hash_bits], np.int32)
-        examples = [(np.concatenate([np.frombuffer(s, np.int32), bias]), y) for _, s, y in rows]
-        slot, weight = _ftrl(examples, config)
+        bias, examples = np.array([1 << config.hash_bits], np.int32), []
+        for batch in batches:
+            for key, found, label in zip(*batch.columns, strict=True):
+                features = np.concatenate([np.frombuffer(found.as_buffer(), np.int32), bias])
+                examples.append((key.as_py(), features, label.as_py()))
+        examples.sort(key=lambda e: (e[0], len(e[1]), e[2]))
+        slot, weight = _ftrl([e[1:] for e in examples], config)
         yield pa.record_batch([pa.array(slot, pa.int64()), pa.array(weight, pa.float64())], ["slot", "weight"])
     return run
 
