@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from wearwatch.llm import textbytes as tb
 from wearwatch.llm.components import components
 from wearwatch.llm.shipping import ship_package
-from wearwatch.llm.tables import stored
+from wearwatch.llm.tables import briefly_stored, stored
 
 #: Occurrences of n-grams are counted in so many slots, sent in so many slices.
 _SLOT_BITS, _SLICES = 19, 32
@@ -193,14 +193,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, config: JoinConfig, classes: np
         return pa.array(out, pa.bool_())
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = stored(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(
-        sets, "id long, n long, wide binary, elements binary"))
-    wide_a, wide_b = (held.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("wide").alias(f"wide_{k}")) for k in "ab")
-    likely = stored(pairs.join(wide_a, "a").join(wide_b, "b")
-                    .where(F.arrow_udf(possible, "boolean")("n_a", "n_b", "wide_a", "wide_b")).select("a", "b"))
-    left, right = (held.select(F.col("id").alias(k), F.col("elements").alias(f"set_{k}")) for k in "ab")
-    return (likely.join(left, "a").join(right, "b")
-            .where(F.arrow_udf(alike, "boolean")("set_a", "set_b")).select("a", "b"))
+    elements = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(
+        sets, "id long, n long, wide binary, elements binary")
+    with briefly_stored(elements) as held:
+        wide_a, wide_b = (held.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("wide").alias(f"wide_{k}")) for k in "ab")
+        likely = stored(pairs.join(wide_a, "a").join(wide_b, "b")
+                        .where(F.arrow_udf(possible, "boolean")("n_a", "n_b", "wide_a", "wide_b")).select("a", "b"))
+        left, right = (held.select(F.col("id").alias(k), F.col("elements").alias(f"set_{k}")) for k in "ab")
+        return stored(likely.join(left, "a").join(right, "b")
+                      .where(F.arrow_udf(alike, "boolean")("set_a", "set_b")).select("a", "b"))
 
 
 def _labelled(met: DataFrame, known: DataFrame | None) -> DataFrame:
@@ -289,7 +290,7 @@ def near_duplicates(docs: DataFrame, config: JoinConfig = JoinConfig()) -> DataF
     for number in range(_STAR_ROUNDS):
         stars = _stars(met, known, sets, config.percent, number)
         found = _verified(stars, docs, config, classes)
-        links = stored(found if links is None else links.union(found))
+        links = found if links is None else links.union(found)
         known = components(links).select(F.col("node").alias("id"), "component")
 
     open_rows = stored(_labelled(met, known))
