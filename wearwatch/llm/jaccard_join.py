@@ -161,19 +161,30 @@ def _could_link(n_a: Column, n_b: Column, bits_a: Column, bits_b: Column, percen
     return 100 * (n_a + n_b - apart) >= percent * (n_a + n_b + apart)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, config: JoinConfig, classes: np.ndarray) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
+def _arrays(docs: DataFrame, ids: DataFrame, config: JoinConfig, classes: np.ndarray, wide: bool) -> DataFrame:
+    """(id, n, data) of the documents in `ids`: the sorted set, or a wide bitmap of each large set."""
+
+    def data(key: np.ndarray) -> bytes:
+        if not wide:
+            return key.tobytes()
+        return _bitmaps(np.zeros(len(key), np.int64), key, 1, _WIDE).tobytes() if len(key) > _WIDE_FROM else b""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in tb.blocks(batch.column("text")):
                 key, bounds = _ordered_sets(block, config.words, classes)
-                wide = [_bitmaps(np.zeros(len(x), np.int64), x, 1, _WIDE).tobytes() if len(x) > _WIDE_FROM else b""
-                        for x in np.split(key, bounds[1:-1])]
-                yield pa.record_batch([batch.column("doc_id").slice(block.first, len(block)).cast(pa.int64()),
-                                       pa.array(np.diff(bounds)), pa.array(wide, pa.binary()),
-                                       pa.array([x.tobytes() for x in np.split(key, bounds[1:-1])], pa.binary())],
-                                      ["id", "n", "wide", "elements"])
+                yield pa.record_batch([batch.column("doc_id").slice(block.first, len(block)).cast(pa.int64()), pa.array(np.diff(bounds)),
+                                       pa.array([data(x) for x in np.split(key, bounds[1:-1])], pa.binary())], ["id", "n", "data"])
+
+    rows = docs.select("doc_id", "text").join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+    return rows.mapInArrow(run, "id long, n long, data binary")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, config: JoinConfig, classes: np.ndarray) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity.
+
+    Sets travel only for pairs that the wide bitmaps leave open.
+    """
 
     def possible(n_a: pa.Array, n_b: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
         total, out = n_a.to_numpy() + n_b.to_numpy(), np.ones(len(a), bool)
@@ -184,24 +195,20 @@ def _verified(pairs: DataFrame, docs: DataFrame, config: JoinConfig, classes: np
                 out[i] = 100 * (total[i] - apart) >= config.percent * (total[i] + apart)
         return pa.array(out)
 
-    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b, strict=True):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * both >= config.percent * (len(x) + len(y) - both))
-        return pa.array(out, pa.bool_())
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    elements = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(
-        sets, "id long, n long, wide binary, elements binary")
-    with briefly_stored(elements) as held:
-        wide_a, wide_b = (held.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("wide").alias(f"wide_{k}")) for k in "ab")
-        likely = stored(pairs.join(wide_a, "a").join(wide_b, "b")
-                        .where(F.arrow_udf(possible, "boolean")("n_a", "n_b", "wide_a", "wide_b")).select("a", "b"))
-        left, right = (held.select(F.col("id").alias(k), F.col("elements").alias(f"set_{k}")) for k in "ab")
-        return stored(likely.join(left, "a").join(right, "b")
-                      .where(F.arrow_udf(alike, "boolean")("set_a", "set_b")).select("a", "b"))
+    def alike(n_a: pa.Array, n_b: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
+        total, out = n_a.to_numpy() + n_b.to_numpy(), np.zeros(len(a), bool)
+        for i, (x, y) in enumerate(zip(a, b, strict=True)):
+            both = len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), assume_unique=True))
+            out[i] = 100 * both >= config.percent * (total[i] - both)
+        return pa.array(out)
+
+    for test, wide in ((possible, True), (alike, False)):
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        with briefly_stored(_arrays(docs, ids, config, classes, wide)) as held:
+            a, b = (held.select(F.col("id").alias(k), F.col("n").alias(f"n_{k}"), F.col("data").alias(f"data_{k}")) for k in "ab")
+            pairs = stored(pairs.join(a, "a").join(b, "b")
+                           .where(F.arrow_udf(test, "boolean")("n_a", "n_b", "data_a", "data_b")).select("a", "b"))
+    return pairs
 
 
 def _labelled(met: DataFrame, known: DataFrame | None) -> DataFrame:
