@@ -5,7 +5,8 @@ join finds every such link or proves it unneeded for the components, without com
 
 1. Documents with equal sets form a class, and one of them stands for it.
 2. N-grams are ordered rare ones first. Two sets of that similarity share one of the first few
-   n-grams of both, so documents meet only under those keys.
+   n-grams of both, so documents meet only under those keys. One whose neighbours there, by set
+   size, are too small and too large to link with it can link with nothing under that key.
 3. Under each key, documents are first compared with one centre there, in a few rounds with
    other centres. That settles large groups of near copies in few comparisons each.
 4. Keys where several components still meet are cut into tiles of bounded size, by set size. Within
@@ -291,8 +292,9 @@ def near_duplicates(docs: DataFrame, config: JoinConfig = JoinConfig()) -> DataF
 
     by_size = Window.partitionBy("key").orderBy("n", "id")
     met = stored(groups.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"), "n", "copies")
-                 .withColumns({"before": F.lag("id").over(by_size), "after": F.lead("id").over(by_size)})
-                 .where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after"))
+                 .withColumns({"before": F.lag("n").over(by_size), "after": F.lead("n").over(by_size)})
+                 .where((100 * F.col("before") >= config.percent * F.col("n")) | (100 * F.col("n") >= config.percent * F.col("after")))
+                 .drop("before", "after"))
     links = known = None
     for number in range(_STAR_ROUNDS):
         stars = _stars(met, known, sets, config.percent, number)
