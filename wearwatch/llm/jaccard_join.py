@@ -108,7 +108,9 @@ def _frequency_classes(docs: DataFrame, words: int) -> np.ndarray:
     total = np.zeros(1 << _SLOT_BITS)
     for row in slices:
         total[row.slice * size:(row.slice + 1) * size] += np.frombuffer(row.counts, np.int64)
-    return np.clip(4 * np.log2(np.maximum(total / max(total.mean(), 1e-9), 1)), 0, 63).astype(np.uint8)
+    # Rare n-grams fill all slots alike; a common one shows by what its slot has beyond their spread.
+    usual = max(np.median(total), 1.0)
+    return np.clip(2 * np.log2(np.maximum((total - usual) / np.sqrt(usual), 1)), 0, 63).astype(np.uint8)
 
 
 def _ordered_sets(block: tb.Block, words: int, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
