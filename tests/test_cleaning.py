@@ -55,6 +55,15 @@ def test_incremental_merge_equals_batch(spark):
     assert got.where("unit = 1 AND cycle = 3").first()["sensor_2"] == 3.2
 
 
+def test_merge_after_a_half_written_version(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="clean-"), "clean")
+    table = CleanTable(root)
+    table.merge(spark, spark.createDataFrame([reading(1, 1, 1)], READINGS_SCHEMA))
+    os.makedirs(f"{root}/v=1/fd_id=1/split=train")  # what a merge that died leaves: no success marker
+    table.merge(spark, spark.createDataFrame([reading(1, 2, 2)], READINGS_SCHEMA))
+    assert sorted(r["cycle"] for r in table.clean(spark).collect()) == [1, 2]
+
+
 def test_late_flags_match_direct_scan(spark):
     rng = np.random.default_rng(3)
     rows = []

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wearwatch.plans.workspace import Workspace
-from wearwatch.sources.landing import parse_rul_labels, parse_telemetry
+from wearwatch.plans.workspace import Workspace, checkpoint_root
+from wearwatch.sources.landing import parse_rul_labels, parse_telemetry, write_landed
 
 
 def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed reading rows from landed telemetry lines; invalid lines are quarantined."""
-    good, _bad = parse_telemetry(Workspace.of(spark, data_dir).table("raw_lines"))
-    return good
+    """Typed reading rows from landed telemetry lines; invalid lines are quarantined.
+
+    Both are written as tables to a new folder under the checkpoint folder, the readings
+    partitioned by fleet and split. Without a checkpoint folder nothing is written.
+    """
+    good, bad = parse_telemetry(Workspace.of(spark, data_dir).table("raw_lines"))
+    root = checkpoint_root(spark)
+    if root is None:
+        return good
+    folder = f"{root.rstrip('/')}/wearwatch-landed-{uuid.uuid4().hex}"
+    write_landed(good, bad, folder)
+    return spark.read.schema(good.schema).parquet(f"{folder}/readings").select(*good.columns)
 
 
 def read_rul_labels(spark: SparkSession, data_dir: str) -> DataFrame:

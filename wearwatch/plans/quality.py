@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearwatch.operators.features import FLEET, with_last_cycle
+from wearwatch.operators.features import FLEET
 from wearwatch.plans.detection import unit_fleet, unit_split
 from wearwatch.plans.features import kept_map
 from wearwatch.plans.workspace import Workspace
@@ -35,13 +35,18 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per unit: extent in cycles and arrival time, missing cycles, healthy rows and windows."""
     ws = Workspace.of(spark, data_dir)
-    c = with_last_cycle(ws.clean)
+    c = ws.clean
+    # A unit's cycles are unique, so at most 30 of its rows lie in its last 30 cycles. Spark cuts
+    # each unit to its 30 latest rows before the shuffle, so a long unit stays small in every task.
+    latest = Window.partitionBy("unit").orderBy(F.col("cycle").desc())
+    tail = (c.select("unit", "cycle", F.row_number().over(latest).alias("_n")).where("_n <= 30")
+            .groupBy("unit").agg(F.collect_list("cycle").alias("_c"))
+            .select("unit", F.size(F.filter("_c", lambda x: x > F.array_max("_c") - 30)).alias("_tail")))
     j = c.groupBy("unit").agg(
         unit_fleet(), unit_split(), F.count(F.lit(1)).alias("rows"),
         F.min("cycle").alias("first_cycle"), F.max("cycle").alias("last_cycle"),
-        F.count_if(F.col("cycle") <= F.col("last_cycle") - 30).alias("_h"),
-        F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at"))
-    healthy = F.when(F.col("split") == "train", F.col("_h"))
+        F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at")).join(tail, "unit")
+    healthy = F.when(F.col("split") == "train", F.col("rows") - F.col("_tail"))
     return j.select(
         "unit", FLEET, "split", "rows", "first_cycle", "last_cycle",
         (F.col("last_cycle") - F.col("first_cycle") + 1 - F.col("rows")).alias("missing_cycles"),

@@ -116,13 +116,14 @@ class CleanTable:
 
     Each merge writes a complete new version ``v=<n>`` (partitioned by fd_id and split) and
     never touches older ones, so a merge that dies half way leaves the previous version intact
-    and simply runs again. Keeping the merge state (not only the winning row) makes later
+    and simply runs again under the next free number; the unfinished folder is never read. Keeping the merge state (not only the winning row) makes later
     batches merge exactly: a quarantined key is released when a later row arrives.
     """
 
     root: str
 
-    def _versions(self, spark: SparkSession) -> list[int]:
+    def _versions(self, spark: SparkSession, complete: bool = True) -> list[int]:
+        """Numbers of the versions in the folder; half-written ones only if asked for."""
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(self.root)
@@ -132,7 +133,8 @@ class CleanTable:
         out = []
         for st in fs.listStatus(path):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if name.startswith("v=") and (
+                    not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
                 out.append(int(name[2:]))
         return sorted(out)
 
@@ -149,8 +151,8 @@ class CleanTable:
         if current is not None:
             new_states = current.select(*STATE_COLUMNS).unionByName(new_states)
         merged = merge_states(new_states)
-        versions = self._versions(spark)
-        version = versions[-1] + 1 if versions else 0
+        taken = self._versions(spark, complete=False)
+        version = taken[-1] + 1 if taken else 0
         (merged.withColumn("fd_id", F.col("hi.fd_id")).withColumn("split", F.col("hi.split"))
          .write.partitionBy("fd_id", "split").parquet(f"{self.root}/v={version}"))
         return version
