@@ -176,7 +176,7 @@ def _likelihood_gradient(scores: np.ndarray, gold: np.ndarray, moves: np.ndarray
 def _train(config: TaggerConfig):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if len(b)]
-        parts, golds = [[] for _ in SIZES], []
+        parts, golds, plain_left = [[] for _ in SIZES], [], config.plain_sequences
         if held:
             texts = pa.Table.from_batches(held).sort_by("key").column("text").combine_chunks()
             for block in tb.blocks(texts):
@@ -185,16 +185,20 @@ def _train(config: TaggerConfig):
                 gold = [_gold(texts[block.first + i].as_py() or "", t, slice(cut[i], cut[i + 1]), block.offsets[i])
                         for i in range(len(block))]
                 whole = len(t.text) // config.sequence * config.sequence
-                golds.append(np.concatenate(gold)[:whole].reshape(-1, config.sequence))
+                gold = np.concatenate(gold)[:whole].reshape(-1, config.sequence)
+                # Only what trains is kept: sequences with a secret, and the first ones without.
+                secret = gold.any(axis=1)
+                plain = np.flatnonzero(~secret)[:plain_left]
+                plain_left -= len(plain)
+                chosen = np.sort(np.concatenate([np.flatnonzero(secret), plain]))
+                golds.append(gold[chosen])
                 for part, f in zip(parts, features, strict=True):
-                    part.append(f[:whole].reshape(-1, config.sequence))
+                    part.append(f[:whole].reshape(-1, config.sequence)[chosen])
         tables = [np.zeros((n, 3)) for n in SIZES]
         moves = np.zeros((3, 3))
         gold = np.concatenate(golds) if golds else np.zeros((0, config.sequence), np.int8)
-        secret = gold.any(axis=1)
-        chosen = np.sort(np.concatenate([np.flatnonzero(secret), np.flatnonzero(~secret)[:config.plain_sequences]]))
-        if len(chosen):
-            gold, features = gold[chosen], [np.concatenate(p)[chosen] for p in parts]
+        if len(gold):
+            features = [np.concatenate(p) for p in parts]
             weights = [*tables, moves]
             squares = [np.zeros_like(w) for w in weights]
             for _ in range(config.steps):
@@ -203,7 +207,7 @@ def _train(config: TaggerConfig):
                 gradients = [np.stack([np.bincount(f.ravel(), flat[:, k], len(w)) for k in range(3)], axis=1)
                              for f, w in zip(features, tables, strict=True)] + [pair]
                 for w, s, g in zip(weights, squares, gradients, strict=True):
-                    g = g + config.decay * len(chosen) * w
+                    g = g + config.decay * len(gold) * w
                     s += g * g
                     w -= config.rate * g / (np.sqrt(s) + 1e-8)
         else:
