@@ -39,5 +39,27 @@ def test_bands_reject_repetition_and_noise_but_keep_prose(docs):
     assert kept == [True, False, False]
 
 
+def test_long_junk_sections_in_ordinary_text_are_found(docs):
+    # made-up words and made-up encoded data
+    rng = random.Random(2)
+    vocabulary = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 9))) for _ in range(900)]
+    prose = lambda size: " ".join(rng.choice(vocabulary) for _ in range(size // 6))
+    noise = "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/") for _ in range(33_000))
+    repeated = "this sentence stands here again and again. " * 770
+    texts = [prose(100_000)] + [f"{prose(a)} {junk} {prose(67_000 - a)}" for junk in (noise, repeated) for a in (0, 30_000, 67_000)]
+    rows = judge_quality(docs(texts)).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in rows)
+    assert [r.kept for r in rows] == [True] + [False] * 6
+
+
+def test_junk_chunks_of_neighbouring_texts_are_no_run(docs):
+    # made-up words; each text has one junk chunk, at its end or its start
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 9))) for _ in range(900)]
+    prose = " ".join(rng.choice(vocabulary) for _ in range(4000))[:3 * 4096]
+    junk = ("again and again " * 256)[:4096]
+    assert [r.kept for r in judge_quality(docs([prose + junk, junk + prose]).coalesce(1)).collect()] == [True, True]
+
+
 def test_empty_table(docs):
     assert judge_quality(docs([])).count() == 0

@@ -3,8 +3,8 @@
 Text that compresses far better than prose repeats itself; text that hardly compresses is noise
 such as encoded data. Both depend on length, because a compressor needs some text to learn from,
 so every length class has its own band of accepted ratios. The whole document is held against the
-band of its length, and so is each fixed chunk of it, so that a long junk section next to ordinary
-text is found too.
+band of its length, and so is each fixed chunk of it. Neighbouring chunks outside their band give
+away a long junk section, however much ordinary text stands around it.
 
 A null text counts as empty. Empty texts have no words and fail the base rules.
 """
@@ -28,14 +28,16 @@ class CompressionBands:
     """Accepted ratios of size to compressed size, by the size in bytes.
 
     `limits` holds (up to this size, lowest ratio, highest ratio), by size; the last covers all
-    longer texts. A document fails when its own ratio, or those of more than `chunk_share` of its
-    chunks, lie outside.
+    longer texts. A document fails when its own ratio, those of more than `chunk_share` of its chunks,
+    or those of `chunk_run` neighbouring chunks of full size lie outside. Ordinary documents have no
+    such chunks, so two in a row are enough: any junk section of three chunks' length fills two.
     """
 
     limits: tuple[tuple[float, float, float], ...] = (
         (256, 0.0, 4.0), (1024, 1.15, 4.5), (4096, 1.4, 5.5), (16384, 1.4, 6.5), (float("inf"), 1.4, 8.0))
     chunk_bytes: int = 4096
     chunk_share: float = 0.5
+    chunk_run: int = 2
     level: int = 1
 
     def outside(self, sizes: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -90,7 +92,7 @@ def text_statistics(block: tb.Block) -> dict[str, np.ndarray]:
 
 
 def _in_band(block: tb.Block, bands: CompressionBands) -> tuple[np.ndarray, np.ndarray]:
-    """(ratio of each whole text, whether the text and most of its chunks are within the bands)."""
+    """(ratio of each whole text, whether the text and its chunks are within the bands)."""
     packer = zstandard.ZstdCompressor(level=bands.level)
     data = block.data.tobytes()
     view = memoryview(data)
@@ -105,8 +107,14 @@ def _in_band(block: tb.Block, bands: CompressionBands) -> tuple[np.ndarray, np.n
     text = np.repeat(np.arange(len(block)), n_chunks)
     start = block.offsets[text] + tb.gather(np.zeros(len(n_chunks)), n_chunks) * bands.chunk_bytes
     end = np.minimum(start + bands.chunk_bytes, block.offsets[text + 1])
-    outside = np.bincount(text, bands.outside(end - start, ratios(start, end)), len(block))
-    return whole, ~bad & (outside <= bands.chunk_share * n_chunks)
+    outside = bands.outside(end - start, ratios(start, end))
+    full = outside & (end - start == bands.chunk_bytes)
+    run = full.copy()
+    for k in range(1, bands.chunk_run):
+        run[:-k] &= full[k:] & (text[k:] == text[:-k])
+        run[-k:] = False
+    bad[text[run]] = True
+    return whole, ~bad & (np.bincount(text, outside, len(block)) <= bands.chunk_share * n_chunks)
 
 
 def quality_statistics(text: Column, bands: CompressionBands = CompressionBands()) -> Column:
