@@ -1,15 +1,17 @@
 """Training the reconstruction detector across a cluster.
 
 Windows of healthy training readings are standardised with the fleet statistics and hashed
-into shards of bounded size, which are laid out once (partitioned by fleet and shard) and cut
+into a fixed number of shards per fleet, which are laid out once (one partition each) and cut
 from their lineage. Each epoch is one Spark job: every shard runs clipped mini-batch Adam from
 the current parameters and optimiser state over its windows in a seeded order, and the driver
 averages the shard results weighted by shard size (local updates with periodic averaging).
-With one shard this is plain sequential mini-batch training.
+With one shard this is plain sequential mini-batch training. Spark sorts each shard, on disk where
+needed, and the learner reads it one mini-batch at a time, so its memory doesn't grow with the fleet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -126,31 +128,45 @@ def shuffled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return shuffled_order(prepare_training_windows(spark, data_dir), EPOCHS)
 
 
+def _mini_batches(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The rows of all frames in order, ``size`` at a time; the last batch may be shorter."""
+    rest = None
+    for frame in frames:
+        rest = frame if rest is None or rest.empty else pd.concat([rest, frame])
+        while len(rest) >= size:
+            yield rest.iloc[:size]
+            rest = rest.iloc[size:]
+    if rest is not None and not rest.empty:
+        yield rest
+
+
 def _shard_trainer(cfg: TrainConfig, shapes_by_fleet: dict, state: dict, epoch: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        fleet = int(pdf[FLEET].iloc[0])
-        f = shapes_by_fleet[fleet]
-        params = vae.unflatten(state[fleet]["params"], f, cfg.latent_dim, cfg.window_size)
-        opt_state = {"t": state[fleet]["t"],
-                     "m": vae.unflatten(state[fleet]["m"], f, cfg.latent_dim, cfg.window_size),
-                     "v": vae.unflatten(state[fleet]["v"], f, cfg.latent_dim, cfg.window_size)}
-        opt = vae.Adam(params, cfg.lr, cfg.max_grad_norm, opt_state)
-        pdf = pdf.sort_values(["_h", "unit", "end_cycle"])
-        x = np.stack([np.stack(w) for w in pdf["window"]]).astype(float)
-        keys = np.stack([np.full(len(pdf), fleet), pdf["unit"].to_numpy(), pdf["end_cycle"].to_numpy()], axis=1)
-        total, batches = 0.0, 0
-        for b in range(0, len(pdf), cfg.batch_size):
-            xb = x[b:b + cfg.batch_size]
-            eps = vae.window_noise(keys[b:b + cfg.batch_size], cfg.latent_dim, cfg.seed, epoch)
-            loss, grads = vae.loss_and_grads(params, xb, eps)
+    """Trains on one shard, whose windows arrive in the epoch's order."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        opt, total, batches, n = None, 0.0, 0, 0
+        for pdf in _mini_batches(frames, cfg.batch_size):
+            if opt is None:
+                fleet, shard = int(pdf[FLEET].iloc[0]), int(pdf["shard"].iloc[0])
+                f = shapes_by_fleet[fleet]
+                params = vae.unflatten(state[fleet]["params"], f, cfg.latent_dim, cfg.window_size)
+                opt_state = {"t": state[fleet]["t"],
+                             "m": vae.unflatten(state[fleet]["m"], f, cfg.latent_dim, cfg.window_size),
+                             "v": vae.unflatten(state[fleet]["v"], f, cfg.latent_dim, cfg.window_size)}
+                opt = vae.Adam(params, cfg.lr, cfg.max_grad_norm, opt_state)
+            x = np.stack([np.stack(w) for w in pdf["window"]]).astype(float)
+            keys = np.stack([np.full(len(pdf), fleet), pdf["unit"].to_numpy(), pdf["end_cycle"].to_numpy()], axis=1)
+            eps = vae.window_noise(keys, cfg.latent_dim, cfg.seed, epoch)
+            loss, grads = vae.loss_and_grads(params, x, eps)
             opt.step(params, grads)
             total += loss
             batches += 1
-        return pd.DataFrame({
-            FLEET: [fleet], "shard": [int(pdf["shard"].iloc[0])], "n": [len(pdf)], "batches": [batches],
-            "loss_sum": [total], "t": [opt.state["t"]],
-            "params": [vae.flatten(params).tolist()], "m": [vae.flatten(opt.state["m"]).tolist()],
-            "v": [vae.flatten(opt.state["v"]).tolist()]})
+            n += len(pdf)
+        if opt is not None:
+            yield pd.DataFrame({
+                FLEET: [fleet], "shard": [shard], "n": [n], "batches": [batches],
+                "loss_sum": [total], "t": [opt.state["t"]],
+                "params": [vae.flatten(params).tolist()], "m": [vae.flatten(opt.state["m"]).tolist()],
+                "v": [vae.flatten(opt.state["v"]).tolist()]})
 
     return run
 
@@ -158,6 +174,22 @@ def _shard_trainer(cfg: TrainConfig, shapes_by_fleet: dict, state: dict, epoch:
 SHARD_SCHEMA = ("fd_id int, shard long, n long, batches long, loss_sum double, t long, "
                 "params array<double>, m array<double>, v array<double>")
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _run_epoch(laid: DataFrame, features: dict[int, int], cfg: TrainConfig, state: dict, epoch: int) -> list:
+    """Each shard's result; Python tasks are sent one mini-batch of windows at a time."""
+    data = laid.withColumn("_h", _order_key(cfg.seed, epoch)).sortWithinPartitions("_h", "unit", "end_cycle")
+    sent = laid.sparkSession.sparkContext.broadcast(state)  # freed after the epoch, unlike what a task's code holds
+    conf = laid.sparkSession.conf
+    former = conf.get(_BATCH_ROWS)
+    conf.set(_BATCH_ROWS, cfg.batch_size)
+    try:
+        return data.mapInPandas(lambda frames: _shard_trainer(cfg, features, sent.value, epoch)(frames), SHARD_SCHEMA).collect()
+    finally:
+        conf.set(_BATCH_ROWS, former)
+        sent.destroy()
+
 
 def train(windows: DataFrame, features: dict[int, int], cfg: TrainConfig) -> tuple[dict[int, dict], list[tuple]]:
     """Train one network per fleet of ``windows``; returns per-fleet weights and the loss
@@ -168,7 +200,9 @@ def train(windows: DataFrame, features: dict[int, int], cfg: TrainConfig) -> tup
     if empty:
         raise ValueError(f"no training windows for fleet(s) {sorted(empty)}")
     laid = windows.withColumn("shard", F.pmod(F.xxhash64("unit", "end_cycle"), F.lit(cfg.shards)).cast("long"))
-    laid = cut_lineage(laid.repartition(FLEET, "shard"))
+    fleet_number = F.array_position(F.array(*[F.lit(k) for k in counts]), F.col(FLEET)) - 1
+    laid = cut_lineage(laid.repartitionById(len(counts) * cfg.shards,
+                                            (fleet_number * cfg.shards + F.col("shard")).cast("int")))
     state = {}
     for k, f in features.items():
         p = vae.init_weights(f, cfg.latent_dim, cfg.window_size, cfg.seed)
@@ -176,9 +210,7 @@ def train(windows: DataFrame, features: dict[int, int], cfg: TrainConfig) -> tup
         state[k] = {"params": vae.flatten(p), "m": zeros, "v": zeros.copy(), "t": 0}
     history = []
     for epoch in range(1, cfg.epochs + 1):
-        fn = _shard_trainer(cfg, features, state, epoch)
-        data = laid.withColumn("_h", _order_key(cfg.seed, epoch))
-        res = data.groupBy(FLEET, "shard").applyInPandas(fn, SHARD_SCHEMA).collect()
+        res = _run_epoch(laid, features, cfg, state, epoch)
         for k in features:
             rows = [r for r in res if r[FLEET] == k]
             n = np.array([r["n"] for r in rows], dtype=float)
