@@ -13,7 +13,8 @@ as Parquet and read again as the next stage's documents. All but the last return
 | packing | places the documents' tokens in sequences of at most 4096 |
 
 Nulls: a null text counts as empty, and rows without an id are never near duplicates. Repeated rows
-with one id count as copies of one document until mixing repeats documents on purpose.
+with one id and text count as copies of one document until mixing repeats documents on purpose.
+Different texts under one id are separate documents.
 """
 
 from __future__ import annotations
@@ -39,10 +40,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = near_duplicates(docs, JoinConfig(words=5, percent=80))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of every group of near duplicates.
+
+    Documents are compared under a key made from id and text, so that texts which share an id by
+    mistake don't stand for one another.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+    keyed = docs.withColumn("_key", key)
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), JoinConfig(words=5, percent=80))
+    groups = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = (keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key"))
+    return (keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
             .unionByName(docs.where("doc_id IS NULL")))
 
 

@@ -35,3 +35,14 @@ def test_every_stage_takes_effect(spark, tmp_path, odd_texts):
     assert abs(words(kept["mixing"]) - 1.5 * words(kept["secrets"])) < 0.05 * words(kept["secrets"])
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.where("piece = 0").count() == len(kept["mixing"])
+
+
+def test_different_texts_under_one_id_are_all_kept(spark):
+    rng = random.Random(9)
+    a, b, c, d = (" ".join("".join(rng.choice("aeiounrstl") for _ in range(6)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, b), (1, b), (2, a + " tail"), (3, b + " tail"), (5, c), (4, c + " tail"), (6, d), (6, d + " tail"),
+            (7, None), (7, ""), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert {(1, a), (1, b), (4, c + " tail"), (None, a)} <= set(kept)
+    assert sorted(i or 0 for i, _ in kept) == [0, 1, 1, 4, 6, 7]
