@@ -9,6 +9,7 @@ from wearwatch.llm.jaccard_join import JoinConfig, near_duplicates
 from wearwatch.llm.mixing import mix_sources, word_count
 from wearwatch.llm.neighbours import build_index, search, usable
 from wearwatch.llm.packing import pack, pieces
+from wearwatch.llm.periodic import find_runs
 from wearwatch.llm.quality_classifier import QualityClassifier, score_quality
 from wearwatch.llm.quality_rules import judge_quality
 from wearwatch.llm.repeats import remove_repeats
@@ -99,3 +100,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
     return remove_repeats(read(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs it has, the one that repeats most, and checksums of all its runs
+    and of its text without repetitions."""
+    found = find_runs(docs)
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    ranked = F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("times"), (-r["start"]).alias("start"), (-r["period"]).alias("period"),
+        r["length"].alias("length")))
+    best = F.array_max(ranked)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-best["start"]).alias("start"),
+        best["length"].alias("length"), (-best["period"]).alias("period"),
+        F.floor(1000 * best["length"] / -best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))
