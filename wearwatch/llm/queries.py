@@ -16,6 +16,7 @@ from wearwatch.llm.repeats import remove_repeats
 from wearwatch.llm.secrets import SecretTagger, find_secrets
 from wearwatch.llm.tables import new_path, stored
 from wearwatch.llm.token_files import read_token_files, write_token_files
+from wearwatch.llm.top_scores import top_scores, whole_vectors
 from wearwatch.llm.toxicity import ToxicityModel, score_toxicity
 
 
@@ -96,6 +97,12 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def highest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with any other."""
+    rows = stored(whole_vectors(read(spark, data_dir, "embeddings"), "vec_id", "embedding"))
+    return top_scores(rows, rows.where("id % 100 = 0"), 10).withColumnRenamed("id", "vec_id")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
     return remove_repeats(read(spark, data_dir, "documents")).select(
