@@ -127,7 +127,7 @@ def _paths(turns: DataFrame, config: TrieConfig) -> DataFrame:
     slim = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long").alias("conv_id"), "turn", F.xxhash64(role, text).alias("t1"),
         F.xxhash64(F.lit(1), text, role).alias("t2"), F.octet_length(text).cast("long").alias("n_bytes"))
-    steps = ranged_row_number(slim, "conv_id", ["turn", "t1", "t2"], "depth").select(
+    steps = ranged_row_number(stored(slim), "conv_id", ["turn", "t1", "t2"], "depth").select(
         "conv_id", "depth", "n_bytes", F.xxhash64("depth", "t1", "t2").alias("s1"), F.xxhash64("t2", "t1", "depth").alias("s2"),
         F.floor((F.col("depth") - 1) / config.segment).alias("segment"))
     steps = stored(steps)
