@@ -36,7 +36,7 @@ def test_shards_train_on_every_window_in_seeded_order(spark):
                 opt = vae.Adam(p, CFG.lr, CFG.max_grad_norm, {"t": state["t"], "m": m, "v": v})
                 for i in range(0, len(own), CFG.batch_size):
                     b = own[i:i + CFG.batch_size]
-                    eps = vae.window_noise(np.array([(k, r.unit, r.end_cycle) for r in b]), CFG.latent_dim, CFG.seed, epoch)
+                    eps = vae.window_noise(np.array([(epoch, r.unit, r.end_cycle) for r in b]), CFG.latent_dim, CFG.seed)
                     opt.step(p, vae.loss_and_grads(p, np.array([r.window for r in b]), eps)[1])
                 results.append((len(own) / len(order), vae.flatten(p), vae.flatten(opt.state["m"]),
                                 vae.flatten(opt.state["v"]), opt.state["t"]))

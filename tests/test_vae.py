@@ -80,10 +80,9 @@ def test_training_lowers_loss():
     base = np.sin(np.linspace(0, 3, w))[None, :, None] * np.ones((64, 1, f))
     x = base + 0.05 * rng.standard_normal((64, w, f))
     opt = vae.Adam(p)
-    keys = np.stack([np.zeros(64), np.arange(64), np.arange(64)], axis=1)
     first = None
     for epoch in range(60):
-        loss, g = vae.loss_and_grads(p, x, vae.window_noise(keys, l, 42, epoch))
+        loss, g = vae.loss_and_grads(p, x, vae.window_noise(np.stack([np.full(64, epoch), np.arange(64)], axis=1), l))
         opt.step(p, g)
         first = loss if first is None else first
     assert loss < 0.5 * first
@@ -103,7 +102,7 @@ def test_window_errors_match_brute_force(spark, data_root, detector_id):
 
     d = os.path.join(data_root, "sf0.001")
     ws = Workspace.of(spark, d)
-    det = [x for x in reconstruction._detectors(ws) if x.detector_id == detector_id][0]
+    det = [x for x in reconstruction.saved_model(ws).detectors if x.detector_id == detector_id][0]
     got = {(r["unit"], r["end_cycle"]): r["error"] for r in reconstruction.mean_latent_window_errors(spark, d)
            .where(F.col("detector_id") == detector_id).collect()}
     rows = ws.test.where(F.col("fd_id") == det.fd_id).orderBy("unit", "cycle").collect()

@@ -24,6 +24,7 @@ TENSOR_NAMES = [
     "decoder.deconv.2.weight", "decoder.deconv.2.bias",
 ]
 LOG_VAR_CLAMP = 4.0
+NOISE_SEED = 42
 
 
 def shapes(f: int, l: int, w: int) -> dict[str, tuple[int, ...]]:
@@ -107,23 +108,22 @@ def decode(p: dict[str, np.ndarray], z: np.ndarray, w: int, cache: dict | None =
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
+    x = x + np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def window_noise(keys: np.ndarray, latent: int, seed: int, epoch: int = 0) -> np.ndarray:
-    """Standard normal ``eps[N, L]``; row i depends only on (seed, epoch, keys[i]) where a key is
-    (detector or fleet, unit, end_cycle). Hashed keys give uniform draws for the whole batch at
-    once, and pairs of those become normal ones (Box-Muller)."""
-    keys = np.asarray(keys, np.int64)
-    step = np.uint64(0x9E3779B97F4A7C15)
-    state = np.zeros(len(keys), np.uint64)
-    for part in (np.full(len(keys), seed), np.full(len(keys), epoch), *keys.T):
-        state = _mixed((state + step) ^ _mixed(part.astype(np.int64).view(np.uint64) + step))
-    draws = _mixed(state[:, None] + step * np.arange(1, 2 * latent + 1, dtype=np.uint64))
-    u = ((draws >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53
-    return np.sqrt(-2 * np.log(u[:, :latent])) * np.cos(2 * np.pi * u[:, latent:])
+def window_noise(keys: np.ndarray, latent: int, seed: int = NOISE_SEED) -> np.ndarray:
+    """Standard normal ``eps[N, L]``; row i depends only on the seed and on keys[i], whole numbers
+    such as (unit, end_cycle). Anyone can recompute it: the key is hashed part by part, two further
+    hashes per latent give uniform draws of 53 bits, and those become normal ones (Box-Muller)."""
+    state = _mixed(np.full(len(keys), seed, np.uint64))
+    for part in np.asarray(keys, np.int64).T:
+        state = _mixed(state + part.astype(np.uint64))
+    draws = _mixed(state[:, None] + np.arange(2 * latent, dtype=np.uint64)) >> np.uint64(11)
+    p, q = draws[:, 0::2].astype(float), draws[:, 1::2].astype(float)
+    return np.sqrt(-2 * np.log((p + 1) / 2.0 ** 53)) * np.cos(2 * np.pi * q / 2.0 ** 53)
 
 
 def forward(p: dict[str, np.ndarray], x: np.ndarray, eps: np.ndarray | None, cache: dict | None = None):

@@ -248,10 +248,9 @@ def top_sensor_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     cands = [F.when(z.isNotNull(), F.struct(z.alias("z"), F.lit(-sensor_number(s)).alias("ns")))
              for s, z in m.z_terms().items()]
     best = F.greatest(*cands) if len(cands) > 1 else cands[0]
-    rows = r.select(FLEET, "unit", "cycle", best.alias("_b")).where(F.col("_b").isNotNull())
-    agg = rows.groupBy("unit").agg(
-        F.max(F.struct(F.col("_b.z"), F.col("_b.ns"), (-F.col("cycle")).alias("nc"), F.col(FLEET))).alias("_t"))
-    return agg.select(F.col(f"_t.{FLEET}").alias(FLEET), "unit", F.concat(F.lit("sensor_"), (-F.col("_t.ns")).cast("string")).alias("sensor"),
+    worst = F.max(F.when(F.col("_b").isNotNull(), F.struct("_b.z", "_b.ns", (-F.col("cycle")).alias("nc")))).alias("_t")
+    agg = r.withColumn("_b", best).groupBy("unit").agg(unit_fleet(), worst).where(F.col("_t").isNotNull())
+    return agg.select(FLEET, "unit", F.concat(F.lit("sensor_"), (-F.col("_t.ns")).cast("string")).alias("sensor"),
                       (-F.col("_t.nc")).alias("cycle"), F.col("_t.z").alias("z"))
 
 

@@ -1,157 +1,37 @@
-"""Reconstruction-detector jobs: restore saved detectors, prepare their features and score
-windows of readings with the network.
-
-Features are prepared JVM-side: each clean reading of a detector's fleet gets the detector's
-sensors (and their deltas when the detector uses them), standardised with the detector's
-statistics as ``(x - mean) / (std + 1e-8)``. Rows are laid out in (unit, segment) partitions
-that carry the readings each segment's first windows look back on, so the windows of a long
-unit are spread over many tasks. The network then runs in ``applyInPandas`` per detector,
-unit and segment: the task forms the unit's windows as strided views over its sorted rows
-and evaluates them in batches, so Arrow carries readings, not W copies of each of them.
-"""
+"""Reconstruction-detector jobs: restore saved detectors, score windows of readings with the network,
+flag units and evaluate them."""
 
 from __future__ import annotations
 
 import uuid
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.functions.shipping import ship_package_by_value
-from wearwatch.operators import vae
 from wearwatch.operators.evaluation import classification_report as report_of
 from wearwatch.operators.evaluation import confusion, with_rates
+from wearwatch.operators.lineage import cut_lineage
 from wearwatch.operators.percentile import exact_percentile
-from wearwatch.operators.series import HALO, SEG
+from wearwatch.operators.reconstruction import ReconstructionModel
+from wearwatch.operators.series import HALO
 from wearwatch.plans.workspace import Workspace, checkpoint_root
-from wearwatch.schema import SENSORS
 from wearwatch.sources import detectors as store
 
-SCORING_EPS = 1e-8
-BATCH = 2048
-SCORING_SEED = 0
-
-
-def _detectors(ws: Workspace) -> list[store.Detector]:
-    key = "_valid_detectors"
-    if not hasattr(ws, key):
-        setattr(ws, key, store.load_valid(ws.spark, ws.table("detectors"), ws.table("detector_weights")))
-    return getattr(ws, key)
-
-
-def _params_frame(spark: SparkSession, dets: list[store.Detector]) -> DataFrame:
-    rows = [(d.detector_id, d.fd_id, d.sensors, d.use_delta, d.features,
-             [d.mean.get(f) for f in d.features], [d.std.get(f) for f in d.features]) for d in dets]
-    return spark.createDataFrame(rows, "detector_id long, fd_id int, _sensors array<string>, _delta boolean, "
-                                       "_names array<string>, _mean array<double>, _std array<double>")
-
-
-def feature_frame(ws: Workspace, rows: DataFrame, dets: list[store.Detector], lookback: int) -> DataFrame:
-    """Segmented rows (own and halo) with each detector's standardised feature vector ``x``."""
-    seg = ws.layout.segmented(rows.select("fd_id", "unit", "cycle", *SENSORS), lookback)
-    # The detector catalogue is a handful of rows (checked when loaded): broadcast it.
-    j = seg.join(F.broadcast(_params_frame(ws.spark, dets)), "fd_id")
-    smap = F.create_map(*[x for s in SENSORS for x in (F.lit(s), F.col(s))])
-    j = j.withColumn("_raw", F.transform("_sensors", lambda s: smap[s]))
-    w = Window.partitionBy("detector_id", "unit", SEG).orderBy("cycle")
-    prev = F.coalesce(F.lag("_raw").over(w), F.col("_raw"))
-    delta = F.zip_with("_raw", prev, lambda a, b: F.coalesce(a - b, F.lit(0.0)))
-    feats = F.when(F.col("_delta"), F.concat(F.col("_raw"), delta)).otherwise(F.col("_raw"))
-    stats = F.arrays_zip(F.col("_mean").alias("m"), F.col("_std").alias("s"))
-    x = F.zip_with(feats, stats, lambda v, ms: (v - ms["m"]) / (ms["s"] + F.lit(SCORING_EPS)))
-    return j.select("detector_id", "fd_id", "unit", "cycle", SEG, HALO, "_names", x.alias("x"))
-
-
-def _matrix(col: pd.Series, f: int) -> np.ndarray:
-    return np.array([np.asarray(r, dtype=float) if r is not None else np.full(f, np.nan) for r in col])
-
-
-SCHEMAS = {
-    "encode": "detector_id long, unit long, start_cycle long, end_cycle long, mu array<double>, log_var array<double>",
-    "decode": "detector_id long, unit long, start_cycle long, end_cycle long, recon array<array<double>>",
-    "sample": "detector_id long, unit long, start_cycle long, end_cycle long, z array<double>",
-    "reconstruct": ("detector_id long, unit long, start_cycle long, end_cycle long, recon array<array<double>>, "
-                    "mu array<double>, log_var array<double>"),
-    "error": "detector_id long, unit long, start_cycle long, end_cycle long, error double",
-    "loss": "detector_id long, unit long, start_cycle long, end_cycle long, error double, kl double",
-}
-
-
-def _columns(out: dict[str, list]) -> pd.DataFrame:
-    # object columns: pandas types an empty list as float64, which Arrow cannot turn into an array
-    return pd.DataFrame({c: pd.Series(v, dtype=object) for c, v in out.items()})
-
-
-def _window_scorer(dets: list[store.Detector], mode: str, sample: bool, seed: int):
-    nets = {d.detector_id: (d.weights, d.window_size, d.latent_dim, len(d.features)) for d in dets}
-    cols = [c.split()[0] for c in SCHEMAS[mode].split(", ")]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("cycle")
-        det = int(pdf["detector_id"].iloc[0])
-        p, w, latent, f = nets[det]
-        n = len(pdf)
-        if n < w:
-            return _columns({c: [] for c in cols})
-        x = _matrix(pdf["x"], f)
-        cycles = pdf["cycle"].to_numpy()
-        halo = pdf[HALO].to_numpy()
-        ends = np.arange(w - 1, n)
-        ends = ends[~halo[ends]]
-        views = np.lib.stride_tricks.sliding_window_view(x, (w, f))[:, 0]
-        out: dict[str, list] = {c: [] for c in cols}
-        unit = int(pdf["unit"].iloc[0])
-        for b in range(0, len(ends), BATCH):
-            e = ends[b:b + BATCH]
-            win = views[e - w + 1]
-            ok = ~np.isnan(win).any(axis=(1, 2))
-            out["detector_id"] += [det] * len(e)
-            out["unit"] += [unit] * len(e)
-            out["start_cycle"] += cycles[e - w + 1].tolist()
-            out["end_cycle"] += cycles[e].tolist()
-            res = {}
-            if ok.any():
-                good = win[ok]
-                eps = None
-                if sample:
-                    keys = np.stack([np.full(len(e), det), np.full(len(e), unit), cycles[e]], axis=1)[ok]
-                    eps = vae.window_noise(keys, latent, seed)
-                if mode == "encode":
-                    mu, lv = vae.encode(p, good)
-                    res = {"mu": mu, "log_var": lv}
-                elif mode == "sample":
-                    mu, lv = vae.encode(p, good)
-                    lvc = np.clip(lv, -vae.LOG_VAR_CLAMP, vae.LOG_VAR_CLAMP)
-                    res = {"z": mu + np.exp(0.5 * lvc) * eps}
-                else:
-                    recon, mu, lvc = vae.forward(p, good, eps)
-                    res = {"recon": recon, "mu": mu, "log_var": lvc,
-                           "error": vae.window_errors(good, recon), "kl": vae.kl_terms(mu, lvc)}
-            for c in cols[4:]:
-                vals = [None] * len(e)
-                if c in res:
-                    idx = np.flatnonzero(ok)
-                    for j, v in zip(idx, res[c]):
-                        vals[j] = v.tolist() if isinstance(v, np.ndarray) else float(v)
-                out[c] += vals
-        return _columns(out)
-
-    return run
-
-
-def score_windows(ws: Workspace, rows: DataFrame, mode: str, sample: bool, seed: int = SCORING_SEED,
-                  dets: list[store.Detector] | None = None) -> DataFrame:
-    """One row per detector and window of W consecutive rows of a unit among ``rows``."""
-    dets = _detectors(ws) if dets is None else dets
-    if not dets:
-        return ws.spark.createDataFrame([], SCHEMAS[mode])
-    ship_package_by_value()
-    lookback = max(d.window_size for d in dets)
-    frame = feature_frame(ws, rows, dets, lookback)
-    fn = _window_scorer(dets, mode, sample, seed)
-    return frame.groupBy("detector_id", "unit", SEG).applyInPandas(fn, SCHEMAS[mode])
+
+def saved_model(ws: Workspace) -> ReconstructionModel:
+    """The workspace's valid detectors; invalid ones are refused."""
+    if not hasattr(ws, "_saved_model"):
+        ws._saved_model = ReconstructionModel(
+            store.load_valid(ws.spark, ws.table("detectors"), ws.table("detector_weights")), ws.layout)
+    return ws._saved_model
+
+
+def sampled_errors(ws: Workspace, split: str) -> DataFrame:
+    """Sampled errors of all test windows, or of all windows of healthy training rows; computed once."""
+    if ("sampled", split) not in ws._frames:
+        rows = ws.test if split == "test" else ws.healthy(30)
+        ws._frames["sampled", split] = cut_lineage(saved_model(ws).windows(rows, sample=True))
+    return ws._frames["sampled", split]
 
 
 # --- jobs -----------------------------------------------------------------------------------
@@ -179,8 +59,7 @@ def save_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean test readings as each valid detector's standardised features (long form)."""
     ws = Workspace.of(spark, data_dir)
-    dets = _detectors(ws)
-    fr = feature_frame(ws, ws.test, dets, 1).where(~F.col(HALO))
+    fr = saved_model(ws).features(ws.test, 1).where(~F.col(HALO))
     z = F.arrays_zip(F.col("_names").alias("feature"), F.col("x").alias("value"))
     return fr.select("detector_id", "unit", "cycle", F.explode(z).alias("_f")).select(
         "detector_id", "unit", "cycle", "_f.feature", "_f.value")
@@ -189,69 +68,81 @@ def standardize_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latent mean and log-variance of every test window under each valid detector."""
     ws = Workspace.of(spark, data_dir)
-    return score_windows(ws, ws.test, "encode", sample=False).select(
+    return saved_model(ws).windows(ws.test, "encode").select(
         "detector_id", "unit", "end_cycle", "mu", "log_var")
 
 
 def decode_latents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete test window's latent mean decoded back to a window."""
     ws = Workspace.of(spark, data_dir)
-    return score_windows(ws, ws.test, "decode", sample=False).where(F.col("recon").isNotNull()).select(
+    return saved_model(ws).windows(ws.test, "decode").where(F.col("recon").isNotNull()).select(
         "detector_id", "unit", "end_cycle", "recon")
 
 
 def sample_latents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One latent draw per test window from its encoded distribution (clamped log-variance)."""
     ws = Workspace.of(spark, data_dir)
-    return score_windows(ws, ws.test, "sample", sample=True).select("detector_id", "unit", "end_cycle", "z")
+    return saved_model(ws).windows(ws.test, "sample", sample=True).select("detector_id", "unit", "end_cycle", "z")
 
 
 def reconstruct_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode, clamp, sample and decode every test window."""
     ws = Workspace.of(spark, data_dir)
-    return score_windows(ws, ws.test, "reconstruct", sample=True).select(
+    return saved_model(ws).windows(ws.test, "reconstruct", sample=True).select(
         "detector_id", "unit", "end_cycle", "recon", "mu", "log_var")
 
 
+def sampled_window_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled reconstruction error of every test window and every window of healthy training rows. The
+    noise is fixed by seed, unit and end cycle, so that any run can be checked."""
+    ws = Workspace.of(spark, data_dir)
+    both = [sampled_errors(ws, split).withColumn("split", F.lit(split)) for split in ("test", "train")]
+    return both[0].unionByName(both[1]).select("detector_id", "split", "unit", "start_cycle", "end_cycle", "error")
+
+
 def window_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error of every test window against its sampled reconstruction."""
-    ws = Workspace.of(spark, data_dir)
-    return score_windows(ws, ws.test, "error", sample=True)
+    return sampled_errors(Workspace.of(spark, data_dir), "test")
 
 
 def mean_latent_window_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared error of every test window against the decoding of its latent mean."""
     ws = Workspace.of(spark, data_dir)
-    return score_windows(ws, ws.test, "error", sample=False)
-
-
-def _unit_scores(ws: Workspace, errors: DataFrame) -> DataFrame:
-    dets = _detectors(ws)
-    thr = ws.spark.createDataFrame([(d.detector_id, d.threshold) for d in dets], "detector_id long, threshold double")
-    u = errors.groupBy("detector_id", "unit").agg(F.max("error").alias("score"))
-    return u.join(F.broadcast(thr), "detector_id").withColumn(
-        "is_anomaly", F.coalesce(F.col("score") > F.col("threshold"), F.lit(False)))
+    return saved_model(ws).windows(ws.test)
 
 
 def mean_latent_unit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worst mean-latent window error of every test unit, flagged against the stored threshold."""
     ws = Workspace.of(spark, data_dir)
-    return _unit_scores(ws, score_windows(ws, ws.test, "error", sample=False)).select(
-        "detector_id", "unit", "score", "threshold", "is_anomaly")
+    return saved_model(ws).score_units(ws.test).select("detector_id", "unit", "score", "threshold", "is_anomaly")
 
 
 def vae_unit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worst sampled window error of every test unit, flagged against the stored threshold."""
     ws = Workspace.of(spark, data_dir)
-    return _unit_scores(ws, score_windows(ws, ws.test, "error", sample=True)).select(
+    return saved_model(ws).flag_units(sampled_errors(ws, "test")).select(
         "detector_id", "unit", "score", "threshold", "is_anomaly")
 
 
+def reconstruction_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each detector and scored test unit, how much every feature adds to the error of its worst
+    window (mean-latent errors, ties to the earliest window), and whether the unit is flagged."""
+    ws = Workspace.of(spark, data_dir)
+    model = saved_model(ws)
+    worst = F.max(F.struct("error", (-F.col("end_cycle")).alias("back"), "feature_error")).alias("w")
+    units = model.windows(ws.test, "feature_error").where("error IS NOT NULL").groupBy("detector_id", "unit").agg(worst)
+    names = spark.createDataFrame([(d.detector_id, d.threshold, d.features) for d in model.detectors],
+                                  "detector_id long, threshold double, feature array<string>")
+    parts = F.arrays_zip("feature", F.col("w.feature_error").alias("error"))
+    return units.join(F.broadcast(names), "detector_id").select(
+        "detector_id", "unit", (-F.col("w.back")).alias("end_cycle"), F.explode(parts).alias("part"),
+        (F.col("w.error") > F.col("threshold")).alias("is_anomaly"),
+    ).select("detector_id", "unit", "end_cycle", "part.feature", "part.error", "is_anomaly")
+
+
 def _labelled(ws: Workspace, units: DataFrame) -> DataFrame:
     """Every label row of each detector's fleet with the unit's score, 0.0 when unscored."""
-    dets = _detectors(ws)
-    meta = ws.spark.createDataFrame([(d.detector_id, d.fd_id, d.threshold) for d in dets],
-                                    "detector_id long, fd_id int, threshold double")
+    meta = saved_model(ws).thresholds(ws.spark)
     # a detector whose fleet has no labels keeps one row without a unit or label
     lab = meta.join(ws.labels, "fd_id", "left")
     j = lab.join(units.select("detector_id", "unit", F.col("score").alias("_s")), ["detector_id", "unit"], "left")
@@ -263,26 +154,22 @@ def _labelled(ws: Workspace, units: DataFrame) -> DataFrame:
 def mean_latent_vae_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classification report of each detector on its fleet's labels, without sampling."""
     ws = Workspace.of(spark, data_dir)
-    units = _unit_scores(ws, score_windows(ws, ws.test, "error", sample=False))
+    units = saved_model(ws).score_units(ws.test)
     return report_of(_labelled(ws, units), ["detector_id"])
 
 
 def vae_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classification report of each detector on its fleet's labels with sampled scores."""
     ws = Workspace.of(spark, data_dir)
-    units = _unit_scores(ws, score_windows(ws, ws.test, "error", sample=True))
+    units = saved_model(ws).flag_units(sampled_errors(ws, "test"))
     return report_of(_labelled(ws, units), ["detector_id"])
 
 
-def _healthy_windows_rows(ws: Workspace) -> DataFrame:
-    return ws.healthy(30).drop("last_cycle")
-
-
 def vae_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per detector: training loss over its fleet's healthy windows (sampled reconstruction
     error plus the latent-averaged KL term)."""
     ws = Workspace.of(spark, data_dir)
-    per = score_windows(ws, _healthy_windows_rows(ws), "loss", sample=True)
+    per = saved_model(ws).windows(ws.healthy(30), "loss", sample=True)
     return per.where(F.col("error").isNotNull()).groupBy("detector_id").agg(
         F.count(F.lit(1)).alias("windows"), F.avg("error").alias("reconstruction"), F.avg("kl").alias("kl"),
         (F.avg("error") + F.avg("kl")).alias("loss"))
@@ -292,11 +179,8 @@ def calibrate_vae_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per detector: the 99th percentile of sampled window errors over its fleet's healthy
     training windows, beside the stored threshold."""
     ws = Workspace.of(spark, data_dir)
-    errs = score_windows(ws, _healthy_windows_rows(ws), "error", sample=True)
-    thr = exact_percentile(errs, ["detector_id"], "error", 99.0)
-    dets = _detectors(ws)
-    stored = spark.createDataFrame([(d.detector_id, d.fd_id, d.threshold) for d in dets],
-                                   "detector_id long, fd_id int, stored_threshold double")
+    thr = exact_percentile(sampled_errors(ws, "train"), ["detector_id"], "error", 99.0)
+    stored = saved_model(ws).thresholds(spark).withColumnRenamed("threshold", "stored_threshold")
     out = stored.join(thr, "detector_id", "left")
     return out.select("detector_id", "fd_id", F.coalesce("n", F.lit(0)).cast("long").alias("windows"),
                       "threshold", "stored_threshold")
@@ -309,10 +193,9 @@ def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ws = Workspace.of(spark, data_dir)
     gauss = evaluation_rows(ws).select("fd_id", "unit", "prediction", "label", F.lit("rolling_gaussian").alias("detector"))
-    units = _unit_scores(ws, score_windows(ws, ws.test, "error", sample=True))
+    units = saved_model(ws).flag_units(sampled_errors(ws, "test"))
     lab = _labelled(ws, units).join(gauss.select("unit"), "unit", "left_semi")
     recon = lab.select("fd_id", "unit", "prediction", "label",
                        F.concat(F.lit("reconstruction_"), F.col("detector_id").cast("string")).alias("detector"))
     c = with_rates(confusion(gauss.unionByName(recon), ["fd_id", "detector"]))
     return c.select("fd_id", "detector", "units", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
-

@@ -274,8 +274,9 @@ rm AS (SELECT fd_id, unit, cycle, sensor,
 z AS (SELECT r.fd_id, r.unit, r.cycle, r.sensor, {_z("r.x")} AS z
       FROM rm r JOIN stats s ON s.fd_id = r.fd_id AND s.sensor = r.sensor),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY unit ORDER BY z DESC, {_SENSOR_NO} ASC, cycle ASC) AS rn
-           FROM z WHERE z IS NOT NULL)
-SELECT fd_id, unit, sensor, cycle, z FROM ranked WHERE rn = 1"""
+           FROM z WHERE z IS NOT NULL),
+last AS (SELECT unit, arg_max(fd_id, cycle) AS fd_id FROM clean WHERE split = 'test' GROUP BY unit)
+SELECT last.fd_id, unit, sensor, cycle, z FROM ranked JOIN last USING (unit) WHERE rn = 1"""
 
 LABEL_COVERAGE_SQL = f"""WITH {CLEAN},
 u AS (SELECT unit, arg_max(fd_id, cycle) AS fd_id, bool_or(split = 'test') AS has_test, bool_and(split = 'train') AS all_train

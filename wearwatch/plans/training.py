@@ -24,6 +24,7 @@ from wearwatch.functions.shipping import ship_package_by_value
 from wearwatch.operators import vae
 from wearwatch.operators.features import FLEET, add_deltas, feature_moments
 from wearwatch.operators.lineage import cut_lineage
+from wearwatch.operators.reconstruction import ReconstructionModel
 from wearwatch.operators.series import with_frames
 from wearwatch.plans.features import kept_map
 from wearwatch.plans.workspace import Workspace
@@ -154,8 +155,8 @@ def _shard_trainer(cfg: TrainConfig, shapes_by_fleet: dict, state: dict, epoch:
                              "v": vae.unflatten(state[fleet]["v"], f, cfg.latent_dim, cfg.window_size)}
                 opt = vae.Adam(params, cfg.lr, cfg.max_grad_norm, opt_state)
             x = np.stack([np.stack(w) for w in pdf["window"]]).astype(float)
-            keys = np.stack([np.full(len(pdf), fleet), pdf["unit"].to_numpy(), pdf["end_cycle"].to_numpy()], axis=1)
-            eps = vae.window_noise(keys, cfg.latent_dim, cfg.seed, epoch)
+            keys = np.stack([np.full(len(pdf), epoch), pdf["unit"].to_numpy(), pdf["end_cycle"].to_numpy()], axis=1)
+            eps = vae.window_noise(keys, cfg.latent_dim, cfg.seed)
             loss, grads = vae.loss_and_grads(params, x, eps)
             opt.step(params, grads)
             total += loss
@@ -259,8 +260,7 @@ def vae_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder; returns the saved detector rows as read back."""
     import uuid
 
-    from wearwatch.operators.percentile import exact_percentile
-    from wearwatch.plans.reconstruction import score_windows, scratch_root
+    from wearwatch.plans.reconstruction import scratch_root
 
     ws = Workspace.of(spark, data_dir)
     cfg = TrainConfig()
@@ -272,11 +272,10 @@ def vae_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         dets.append(store.Detector(
             detector_id=k, fd_id=k, input_dim=len(names[k]), latent_dim=cfg.latent_dim, window_size=cfg.window_size,
             sensors=sensors, use_delta=cfg.use_delta_features, mean=mean[k], std=std[k], threshold=0.0, weights=p))
-    errs = score_windows(ws, ws.healthy(30).drop("last_cycle"), "error", sample=True, dets=dets)
-    thr = {r["detector_id"]: r["threshold"] for r in exact_percentile(errs, ["detector_id"], "error", 99.0).collect()}
+    dets = ReconstructionModel(dets, ws.layout).calibrate(ws.healthy(30), sample=True).detectors
     meta = [(d.detector_id, d.fd_id, {"input_dim": d.input_dim, "latent_dim": d.latent_dim, "window_size": d.window_size},
              d.sensors, sel[d.fd_id][1], {f: mean[d.fd_id].get(f) for f in names[d.fd_id]},
-             {f: std[d.fd_id].get(f) for f in names[d.fd_id]}, thr.get(d.detector_id), d.use_delta) for d in dets]
+             {f: std[d.fd_id].get(f) for f in names[d.fd_id]}, d.threshold, d.use_delta) for d in dets]
     mdf = spark.createDataFrame(meta, "detector_id long, fd_id int, model_config struct<input_dim:int,latent_dim:int,"
                                       "window_size:int>, sensor_cols array<string>, dropped_cols array<string>, "
                                       "mean map<string,double>, std map<string,double>, threshold double, "

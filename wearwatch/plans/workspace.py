@@ -75,7 +75,7 @@ class Workspace:
             return df
         path = f"{root.rstrip('/')}/wearwatch-clean-{uuid.uuid4().hex}"
         df.write.partitionBy("fd_id", "split").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     @property
     def train(self) -> DataFrame:
