@@ -31,18 +31,19 @@ from wearwatch.operators.series import DEFAULT_LAYOUT, SeriesLayout
 from wearwatch.schema import SENSORS, sensor_number
 
 MAX_FLEETS = 10_000
+DEFAULT_THRESHOLD = 3.0
 
 
 @dataclass
 class FleetParams:
-    """What a detector knows about one fleet."""
+    """What a detector knows about one fleet. Given statistics alone, it flags scores above 3."""
 
     fd_id: int
     sensors: list[str]
     dropped: list[str]
     mean: dict[str, float | None]
     std: dict[str, float | None]
-    threshold: float | None = None
+    threshold: float | None = DEFAULT_THRESHOLD
     calibration_n: int = 0
 
 

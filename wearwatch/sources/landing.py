@@ -104,7 +104,13 @@ def label_test_units(labels: DataFrame, readings: DataFrame) -> DataFrame:
     return lab.join(tests, ["_folder", "fd_id"], "left").drop("_folder")
 
 
-def write_landed(readings: DataFrame, quarantine: DataFrame, out_dir: str) -> None:
-    """Write parsed readings partitioned by fleet and split, and the quarantine beside them."""
-    readings.write.partitionBy("fd_id", "split").parquet(f"{out_dir}/readings")
-    quarantine.write.parquet(f"{out_dir}/quarantine")
+def landed_folder() -> Column:
+    """The path of a landed file up to its last slash."""
+    return F.regexp_extract(F.col("file"), r"^(.*)/[^/]*$", 1)
+
+
+def first_lines(readings: DataFrame) -> DataFrame:
+    """One row per file, unit and cycle: where a file repeats them, its first line counts."""
+    rest = [c for c in readings.columns if c not in ("file", "unit", "cycle")]
+    first = readings.groupBy("file", "unit", "cycle").agg(F.min_by(F.struct(*rest), "line_no").alias("_first"))
+    return first.select("file", "unit", "cycle", "_first.*")

@@ -53,20 +53,21 @@ def _payload() -> Column:
     return F.struct(*[F.col(c) for c in PAYLOAD])
 
 
-def to_state(rows: DataFrame) -> DataFrame:
+def to_state(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One merge state per normalised row: its arrival time and itself as both extremes."""
     t = F.unix_micros(F.col("ingested_at"))
     return rows.where(F.col("cycle").isNotNull()).select(
         "unit", "cycle", t.alias("t"), _payload().alias("lo"), _payload().alias("hi"),
-        F.col("ingested_at"),
+        F.col("ingested_at"), *by,
     )
 
 
-def merge_states(states: DataFrame) -> DataFrame:
+def merge_states(states: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Combine merge states per (unit, cycle): latest arrival time, and the smallest and largest
     row seen at that time. ``lo`` is found as the minimum of (-time, row), ``hi`` as the maximum
-    of (time, row), so both are one pass of ordinary min/max aggregation."""
-    agg = states.groupBy("unit", "cycle").agg(
+    of (time, row), so both are one pass of ordinary min/max aggregation. ``by`` names further
+    columns to keep apart, such as the moment at which the table is viewed."""
+    agg = states.groupBy("unit", "cycle", *by).agg(
         F.max(F.struct(F.col("t"), F.col("hi"), F.col("ingested_at"))).alias("_hi"),
         F.min(F.struct((-F.col("t")).alias("nt"), F.col("lo"))).alias("_lo"),
     )
@@ -75,16 +76,16 @@ def merge_states(states: DataFrame) -> DataFrame:
         F.col("_hi.t").alias("t"),
         F.col("_lo.lo").alias("lo"),
         F.col("_hi.hi").alias("hi"),
-        F.col("_hi.ingested_at").alias("ingested_at"),
+        F.col("_hi.ingested_at").alias("ingested_at"), *by,
     )
 
 
-def state_to_clean(states: DataFrame) -> DataFrame:
+def state_to_clean(states: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Unambiguous keys as clean rows (all 29 columns)."""
     ok = states.where(F.col("lo").eqNullSafe(F.col("hi")))
     return ok.select(
-        "unit", "cycle", *[F.col(f"hi.{c}").alias(c) for c in PAYLOAD], "ingested_at"
-    ).select(*CLEAN_COLUMNS)
+        "unit", "cycle", *[F.col(f"hi.{c}").alias(c) for c in PAYLOAD], "ingested_at", *by
+    ).select(*CLEAN_COLUMNS, *by)
 
 
 def state_conflicts(states: DataFrame) -> DataFrame:
