@@ -33,6 +33,7 @@ from wearwatch.llm import textbytes as tb
 from wearwatch.llm.components import components
 from wearwatch.llm.shipping import ship_package
 from wearwatch.llm.tables import briefly_stored, stored
+from wearwatch.llm.workers import lean
 
 #: Occurrences of n-grams are counted in so many slots, sent in so many slices.
 _SLOT_BITS, _SLICES = 19, 32
@@ -104,7 +105,7 @@ def _frequency_classes(docs: DataFrame, words: int) -> np.ndarray:
                                   ["slice", "counts"])
 
     schema = "slice int, counts binary"
-    slices = docs.select("text").mapInArrow(count, schema).repartition(_SLICES, "slice").mapInArrow(add, schema).collect()
+    slices = docs.select("text").mapInArrow(lean(count), schema).repartition(_SLICES, "slice").mapInArrow(lean(add), schema).collect()
     total = np.zeros(1 << _SLOT_BITS)
     for row in slices:
         total[row.slice * size:(row.slice + 1) * size] += np.frombuffer(row.counts, np.int64)
@@ -147,7 +148,7 @@ def _signatures(docs: DataFrame, config: JoinConfig, classes: np.ndarray) -> Dat
                     ["doc_id", "n", "s1", "s2", "bits", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n long, s1 long, s2 long, bits array<long>, prefix array<long>")
+        lean(run), "doc_id long, n long, s1 long, s2 long, bits array<long>, prefix array<long>")
 
 
 def _bitmaps(text: np.ndarray, key: np.ndarray, n: int, words: int) -> np.ndarray:
@@ -180,7 +181,7 @@ def _arrays(docs: DataFrame, ids: DataFrame, config: JoinConfig, classes: np.nda
                                        pa.array([data(x) for x in np.split(key, bounds[1:-1])], pa.binary())], ["id", "n", "data"])
 
     rows = docs.select("doc_id", "text").join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-    return rows.mapInArrow(run, "id long, n long, data binary")
+    return rows.mapInArrow(lean(run), "id long, n long, data binary")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, config: JoinConfig, classes: np.ndarray) -> DataFrame:
@@ -314,7 +315,7 @@ def near_duplicates(docs: DataFrame, config: JoinConfig = JoinConfig()) -> DataF
              .join(sets.select("id", "bits"), "id")
              .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "n", "id"))
     rest = stored(tiles.select("key", "low", "high", "block", "id", "n", "component", "bits")
-                  .mapInArrow(_tile_pairs(config.percent), "a long, b long").distinct())
+                  .mapInArrow(lean(_tile_pairs(config.percent)), "a long, b long").distinct())
     reached = components(links.union(_verified(rest, docs, config, classes)))
 
     found = (groups.select("n", "s1", "s2", F.col("doc_id").alias("node")).join(reached, "node", "left")

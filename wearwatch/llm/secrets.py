@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from wearwatch.llm import textbytes as tb
 from wearwatch.llm.shipping import ship_package
 from wearwatch.llm.training import labelled_sample
+from wearwatch.llm.workers import lean
 
 #: Kinds in the order in which spans with one start are listed. `tagged` comes from the model.
 KINDS = ("assign", "access", "hex", "tagged")
@@ -229,7 +230,7 @@ class SecretTagger:
         """Train on at most `config.max_training_rows` texts, in one task."""
         ship_package(docs.sparkSession)
         sample = labelled_sample(docs, docs.select("doc_id", F.lit(0).alias("any")), "any", config.max_training_rows)
-        rows = sample.repartition(1).mapInArrow(_train(config), "weights binary, place int").collect()
+        rows = sample.repartition(1).mapInArrow(lean(_train(config)), "weights binary, place int").collect()
         if not rows:
             return SecretTagger([np.zeros((n, 3), np.float32) + [1, 0, 0] for n in SIZES], np.zeros((3, 3), np.float32))
         *tables, moves = (np.frombuffer(r.weights, np.float32).reshape(-1, 3) for r in sorted(rows, key=lambda r: r.place))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from wearwatch.llm import textbytes as tb
+from wearwatch.llm.workers import worker_cache
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -30,7 +31,7 @@ _MAX_WORDS = 500_000
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-Þß-öø-ÿ]+")
 _WITH_MARKS = re.compile("([A-Za-zÀ-ÖØ-Þß-öø-ÿ]+)([.,;:!?#$%&*]+)")
 
-_loaded: dict[str, "WordTokens"] = {}
+_loaded: dict[str, "WordTokens"] = worker_cache()
 
 
 def vocabulary_path(path: str | None = None) -> str:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wearwatch.llm.shipping import ship_package
 from wearwatch.llm import textbytes as tb
 from wearwatch.llm.training import labelled_sample
+from wearwatch.llm.workers import lean
 
 #: ASCII letters and digits and all bytes of other scripts form words.
 _WORD_BYTES = np.zeros(256, bool)
@@ -126,8 +127,8 @@ class ToxicityModel:
         """
         ship_package(docs.sparkSession)
         sample = labelled_sample(docs, labels, label, config.max_training_rows)
-        features = sample.mapInArrow(_features(config), "key long, slots binary, label double")
-        fitted = features.repartition(1).mapInArrow(_train(config), "slot long, weight double").toPandas()
+        features = sample.mapInArrow(lean(_features(config)), "key long, slots binary, label double")
+        fitted = features.repartition(1).mapInArrow(lean(_train(config)), "slot long, weight double").toPandas()
         return ToxicityModel(config, fitted.slot.to_numpy(np.int64), fitted.weight.to_numpy(np.float32))
 
     def score(self, text: Column) -> Column:
