@@ -44,6 +44,12 @@ def test_odd_vectors_take_no_part(spark):
         (0, 1, 7, 0.0), (0, 2, 6, 1.0), (6, 1, 0, 1.0), (6, 2, 7, 1.0), (7, 1, 0, 0.0), (7, 2, 6, 1.0)]
 
 
+def test_shorter_vectors_end_in_zeros(spark):
+    rows = table(spark, [[3.0], [3.0, 4.0], [0.0, 4.0, 0.0], []])
+    got = search(build_index(rows), rows, 1).orderBy("query_id").collect()
+    assert [(r.query_id, r.id, r.score) for r in got] == [(0, 1, 4.0), (1, 2, 3.0), (2, 1, 3.0)]
+
+
 def test_empty_table(spark):
     rows = table(spark, [None])
     assert search(build_index(rows), rows).count() == 0

@@ -29,7 +29,7 @@ class GraphConfig:
     shard_rows: int = 4096
     degree: int = 32
     beam: int = 96
-    relax: float = 1.05
+    relax: float = 1.2
     query_block: int = 1024
 
 
@@ -162,11 +162,15 @@ def _search(config: GraphConfig, k: int):
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """Columns id and vector (doubles) of the rows that take part."""
+    """Columns id and vector (doubles) of the rows that take part. Where lengths differ, shorter vectors
+    count as if they ended in zeros."""
     v = F.col(vector_column).cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (vectors.select(F.col(id_column).cast("long").alias("id"), v.alias("vector"))
-            .where(F.col("id").isNotNull() & v.isNotNull() & finite & F.exists(v, lambda x: x != 0)))
+    size = F.size(vector_column)
+    least, most = vectors.where(F.col(vector_column).isNotNull()).agg(F.min(size), F.max(size)).first()
+    full = v if least == most else F.concat(v, F.array_repeat(F.lit(0.0), F.lit(most) - size))
+    return (vectors.where(F.col(id_column).isNotNull() & v.isNotNull() & finite & F.exists(v, lambda x: x != 0))
+            .select(F.col(id_column).cast("long").alias("id"), full.alias("vector")))
 
 
 def build_index(rows: DataFrame, config: GraphConfig = GraphConfig()) -> DataFrame:

@@ -134,7 +134,7 @@ def quality_statistics(text: Column, bands: CompressionBands = CompressionBands(
 
 def judge_quality(docs: DataFrame, bands: CompressionBands = CompressionBands(), min_words: int = 50,
                   max_repeat_percent: int = 50) -> DataFrame:
-    """One row per document: doc_id, the statistics, ratio, base_failed and kept.
+    """One row per document: doc_id, the statistics, base_failed, kept and the compression ratio.
 
     base_failed: fewer than `min_words` words, or more than `max_repeat_percent` of them in
     three-word windows that occur again. kept: neither base_failed nor outside the bands.
@@ -142,5 +142,4 @@ def judge_quality(docs: DataFrame, bands: CompressionBands = CompressionBands(),
     ship_package(docs.sparkSession)
     out = docs.select("doc_id", quality_statistics(F.col("text"), bands).alias("s")).select("doc_id", "s.*")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return (out.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.col("in_band"))
-            .drop("in_band"))
+    return out.select("doc_id", *_FIELDS, failed.alias("base_failed"), (~failed & F.col("in_band")).alias("kept"), "ratio")
