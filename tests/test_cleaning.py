@@ -55,11 +55,27 @@ def test_incremental_merge_equals_batch(spark):
     assert got.where("unit = 1 AND cycle = 3").first()["sensor_2"] == 3.2
 
 
+def test_a_merge_leaves_other_buckets_alone(spark, tmp_path):
+    """A unit with readings far apart and many small ones; then one late reading, and a batch without any."""
+    table = CleanTable(str(tmp_path / "clean"), buckets=16)
+    rows = [reading(1, c, 1) for c in range(1, 60_000, 1500)] + [reading(u, 1, 1) for u in range(2, 40)] + [reading(5, None, 1)]
+    table.merge(spark, spark.createDataFrame(rows, READINGS_SCHEMA))
+    before = set(table._read(spark, table._placed(spark)).inputFiles())
+    table.merge(spark, spark.createDataFrame([reading(1, 3001, 5, 7.0), reading(1, 3002, 5)], READINGS_SCHEMA))
+    after = set(table._read(spark, table._placed(spark)).inputFiles())
+    assert len(before) == 16 and len(before & after) == 15
+    found = {(r["unit"], r["cycle"]): r["sensor_2"] for r in table.clean(spark).collect()}
+    assert len(found) == len(rows) and found[1, 3001] == 7.0 and found[1, 1501] == 1.0
+    assert [r["reason"] for r in table.quarantine(spark).collect()] == ["null_cycle"]
+    table.merge(spark, spark.createDataFrame([], READINGS_SCHEMA))
+    assert table.clean(spark).count() == len(rows)
+
+
 def test_merge_after_a_half_written_version(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="clean-"), "clean")
     table = CleanTable(root)
     table.merge(spark, spark.createDataFrame([reading(1, 1, 1)], READINGS_SCHEMA))
-    os.makedirs(f"{root}/v=1/fd_id=1/split=train")  # what a merge that died leaves: no success marker
+    os.makedirs(f"{root}/data/v=1/bucket=1")  # what a merge that died leaves: no version that lists it
     table.merge(spark, spark.createDataFrame([reading(1, 2, 2)], READINGS_SCHEMA))
     assert sorted(r["cycle"] for r in table.clean(spark).collect()) == [1, 2]
 

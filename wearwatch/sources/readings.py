@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.functions import nan_to_null
-from wearwatch.schema import CLEAN_COLUMNS, MEASURES
+from wearwatch.schema import CLEAN_COLUMNS, MEASURES, READINGS_SCHEMA
 
 PAYLOAD = ["fd_id", "split", *MEASURES]
 STATE_COLUMNS = ["unit", "cycle", "t", "lo", "hi", "ingested_at"]
@@ -113,53 +113,80 @@ def quarantine(readings: DataFrame) -> DataFrame:
 
 @dataclass
 class CleanTable:
-    """The clean reading table as a folder of merge-state versions.
+    """The clean reading table, kept up to date by merging batches of raw readings.
 
-    Each merge writes a complete new version ``v=<n>`` (partitioned by fd_id and split) and
-    never touches older ones, so a merge that dies half way leaves the previous version intact
-    and simply runs again under the next free number; the unfinished folder is never read. Keeping the merge state (not only the winning row) makes later
-    batches merge exactly: a quarantined key is released when a later row arrives.
+    Readings lie in buckets by unit and range of cycles, so a unit with very many readings spreads over
+    all of them. A merge reads and writes the buckets that its batch touches. ``data/v=<n>`` holds the
+    buckets that merge n wrote, and ``versions/v=<n>`` lists for every bucket the merge that wrote it
+    last, so files of other buckets stay as they are. That list is written last: a merge that
+    dies half way leaves the previous version in place and runs again under the next free number.
+
+    Buckets hold merge states rather than the winning rows alone. That makes later batches merge
+    exactly: a quarantined key is released when a later row arrives. Readings without a cycle go to
+    ``without_cycle/v=<n>``.
     """
 
     root: str
-
-    def _versions(self, spark: SparkSession, complete: bool = True) -> list[int]:
-        """Numbers of the versions in the folder; half-written ones only if asked for."""
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(conf)
+    buckets: int = 256
+    segment_cycles: int = 4096
+
+    def _numbers(self, spark: SparkSession, part: str, complete: bool) -> list[int]:
+        """Numbers of the merges under ``part``; half-written ones only if asked for."""
+        make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        path = make(f"{self.root}/{part}")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("v=") and (
-                    not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest_state(self, spark: SparkSession) -> DataFrame | None:
-        versions = self._versions(spark)
+        found = [st.getPath() for st in fs.listStatus(path) if st.getPath().getName().startswith("v=")]
+        return sorted(int(p.getName()[2:]) for p in found if not complete or fs.exists(make(p, "_SUCCESS")))
+
+    def _placed(self, spark: SparkSession) -> dict[int, int]:
+        """The merge that wrote each bucket last (at most one entry per bucket)."""
+        versions = self._numbers(spark, "versions", complete=True)
         if not versions:
-            return None
-        return spark.read.parquet(f"{self.root}/v={versions[-1]}")
+            return {}
+        return {r["bucket"]: r["merge"] for r in spark.read.parquet(f"{self.root}/versions/v={versions[-1]}").collect()}
+
+    def _read(self, spark: SparkSession, placed: dict[int, int]) -> DataFrame | None:
+        paths = [f"{self.root}/data/v={n}/bucket={b}" for b, n in sorted(placed.items())]
+        return spark.read.parquet(*paths).select(*STATE_COLUMNS) if paths else None
+
+    def _bucket(self) -> Column:
+        segment = F.floor(F.col("cycle") / self.segment_cycles)
+        return F.pmod(F.xxhash64("unit", segment), F.lit(self.buckets)).cast("int").alias("bucket")
 
     def merge(self, spark: SparkSession, batch: DataFrame) -> int:
         """Merge a batch of raw readings; returns the new version number."""
-        new_states = to_state(normalise(batch))
-        current = self.latest_state(spark)
+        rows = normalise(batch)
+        states = to_state(rows)
+        touched = [r["bucket"] for r in states.select(self._bucket()).distinct().collect()]
+        taken = self._numbers(spark, "data", complete=False) + self._numbers(spark, "versions", complete=False)
+        version = max(taken, default=-1) + 1
+        placed = self._placed(spark)
+        current = self._read(spark, {b: n for b, n in placed.items() if b in touched})
         if current is not None:
-            new_states = current.select(*STATE_COLUMNS).unionByName(new_states)
-        merged = merge_states(new_states)
-        taken = self._versions(spark, complete=False)
-        version = taken[-1] + 1 if taken else 0
-        (merged.withColumn("fd_id", F.col("hi.fd_id")).withColumn("split", F.col("hi.split"))
-         .write.partitionBy("fd_id", "split").parquet(f"{self.root}/v={version}"))
+            states = current.unionByName(states)
+        (merge_states(states).withColumn("bucket", self._bucket()).repartition("bucket")
+         .write.partitionBy("bucket").parquet(f"{self.root}/data/v={version}"))
+        rows.where(F.col("cycle").isNull()).write.mode("overwrite").parquet(f"{self.root}/without_cycle/v={version}")
+        listed = sorted((placed | dict.fromkeys(touched, version)).items())
+        spark.createDataFrame(listed, "bucket int, merge int").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.root}/versions/v={version}")
         return version
 
     def clean(self, spark: SparkSession) -> DataFrame:
-        state = self.latest_state(spark)
-        if state is None:
+        """One current reading per unit and cycle."""
+        return state_to_clean(self._states(spark))
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Keys whose latest rows conflict, and readings without a cycle, with the reason."""
+        done = self._numbers(spark, "versions", complete=True)
+        lost = spark.read.parquet(*[f"{self.root}/without_cycle/v={n}" for n in done])
+        return state_conflicts(self._states(spark)).unionByName(
+            lost.select("unit", "cycle", "fd_id", "split", "ingested_at", F.lit("null_cycle").alias("reason")))
+
+    def _states(self, spark: SparkSession) -> DataFrame:
+        if not self._numbers(spark, "versions", complete=True):
             raise FileNotFoundError(f"no clean table version under {self.root}")
-        return state_to_clean(state.select(*STATE_COLUMNS))
+        states = self._read(spark, self._placed(spark))
+        return to_state(spark.createDataFrame([], READINGS_SCHEMA)) if states is None else states
