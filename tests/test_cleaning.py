@@ -7,8 +7,10 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
+from wearwatch.plans import features
 from wearwatch.plans.quality import late_flags
-from wearwatch.schema import READINGS_SCHEMA, SENSORS
+from wearwatch.plans.workspace import Workspace
+from wearwatch.schema import CLEAN_COLUMNS, READINGS_SCHEMA, SENSORS
 from wearwatch.sources.readings import CleanTable, clean_readings, quarantine
 
 T0 = dt.datetime(2025, 1, 1)
@@ -39,6 +41,17 @@ def test_clean_rules(spark):
     assert q == {(1, None, "null_cycle"), (1, 3, "tied_conflicting_rows")}
 
 
+def test_jobs_keep_a_merged_table_and_its_quarantine(spark, tmp_path):
+    feed(spark).write.parquet(str(tmp_path / "readings.parquet"))
+    found = features.clean_readings(spark, str(tmp_path))
+    assert found.columns == CLEAN_COLUMNS and found.exceptAll(clean_readings(feed(spark))).isEmpty() and found.count() == 3
+    left_out = features.reading_quarantine(spark, str(tmp_path))
+    assert left_out.exceptAll(quarantine(feed(spark))).isEmpty() and left_out.count() == 2
+    table = Workspace.of(spark, str(tmp_path)).merged
+    table.merge(spark, spark.createDataFrame([reading(1, 3, 9, 3.2)], READINGS_SCHEMA))
+    assert table.clean(spark).count() == 4
+
+
 def test_incremental_merge_equals_batch(spark):
     df = feed(spark)
     later = spark.createDataFrame([reading(1, 3, 9, 3.2), reading(3, 1, 2)], READINGS_SCHEMA)

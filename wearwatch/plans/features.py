@@ -18,6 +18,7 @@ from wearwatch.operators.features import (
 )
 from wearwatch.plans.workspace import Workspace
 from wearwatch.schema import MEASURES, SENSORS, delta_name, sensor_number
+from wearwatch.sources.readings import quarantine
 
 
 def kept_map(ws: Workspace) -> dict[int, list[str]]:
@@ -42,8 +43,9 @@ def long_by_sensor(rows: DataFrame, ids: list[str], kept: dict[int, list[str]],
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current reading per (unit, cycle): latest arrival wins, NaN is NULL, ambiguous keys
-    and rows without a cycle are quarantined."""
-    return Workspace.of(spark, data_dir).clean
+    and rows without a cycle are quarantined. The feed is merged into a ``CleanTable``, which
+    takes later batches."""
+    return Workspace.of(spark, data_dir).merged_clean()
 
 
 def select_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +145,5 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings cleaning leaves out, with the reason: no cycle, or tied conflicting rows."""
-    from wearwatch.sources.readings import quarantine
-
-    return quarantine(Workspace.of(spark, data_dir).table("readings"))
+    ws = Workspace.of(spark, data_dir)
+    return ws.merged.quarantine(spark) if ws.merged else quarantine(ws.table("readings"))

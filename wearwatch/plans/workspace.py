@@ -20,7 +20,7 @@ from wearwatch.operators.features import healthy_rows
 from wearwatch.operators.gaussian import GaussianDetector, GaussianModel
 from wearwatch.operators.lineage import cut_lineage
 from wearwatch.operators.series import DEFAULT_LAYOUT, SeriesLayout
-from wearwatch.sources.readings import clean_readings
+from wearwatch.sources.readings import CleanTable, clean_readings
 
 _REGISTRY: dict[tuple[str, str], "Workspace"] = {}
 
@@ -67,9 +67,21 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
+    @cached_property
+    def merged(self) -> CleanTable | None:
+        """The feed merged into a table that later batches can be merged into, with its quarantine."""
+        if (root := checkpoint_root(self.spark)) is None:
+            return None
+        table = CleanTable(f"{root.rstrip('/')}/wearwatch-merged-{uuid.uuid4().hex}")
+        table.merge(self.spark, self.table("readings"))
+        return table
+
     @cached_property
     def clean(self) -> DataFrame:
-        df = clean_readings(self.table("readings"))
+        """The clean readings, partitioned by fleet and split. They come from the merged table where a job
+        keeps one, else straight from the feed; the rows are the same."""
+        table = self.__dict__.get("merged")
+        df = table.clean(self.spark) if table else clean_readings(self.table("readings"))
         root = checkpoint_root(self.spark) if self.materialize else None
         if root is None:
             return df
@@ -77,6 +89,11 @@ class Workspace:
         df.write.partitionBy("fd_id", "split").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
+    def merged_clean(self) -> DataFrame:
+        """The clean readings, with the merged table made first."""
+        self.merged
+        return self.clean
+
     @property
     def train(self) -> DataFrame:
         return self.clean.where(F.col("split") == "train")
