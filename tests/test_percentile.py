@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from wearwatch.operators.percentile import exact_percentile
+from wearwatch.operators.percentile import exact_percentile, exact_percentiles
 
 
 def reference(values, p):
@@ -48,3 +48,13 @@ def test_numpy_agrees_with_definition():
     v = [1.0, 2.0, 3.0, 10.0]
     assert abs(reference(v, 99) - np.percentile(v, 99)) < 1e-12
     assert abs(reference(v, 99) - 9.79) < 1e-12
+
+
+def test_several_percentiles_at_once(spark):
+    values = [math.sin(i) for i in range(3000)]
+    df = spark.createDataFrame([(i % 2, v) for i, v in enumerate(values)] + [(2, 1.5)], "g int, v double")
+    got = {(r["g"], r["percentile"]): (r["n"], r["threshold"]) for r in exact_percentiles(df, ["g"], "v", [50.0, 99.9], accuracy=50).collect()}
+    assert len(got) == 6 and got[2, 50.0] == got[2, 99.9] == (1, 1.5)
+    for g in (0, 1):
+        for p in (50.0, 99.9):
+            assert got[g, p][0] == 1500 and abs(got[g, p][1] - reference(values[g::2], p)) < 1e-12
