@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wearwatch.operators.evaluation import confusion, with_rates
 from wearwatch.operators.lineage import cut_lineage
 from wearwatch.operators.features import FLEET, add_rolling_means, healthy_rows
-from wearwatch.operators.percentile import exact_percentile
+from wearwatch.operators.percentile import exact_percentiles
+from wearwatch.operators.series import with_frames
 from wearwatch.plans.detection import unit_fleet
 from wearwatch.plans.workspace import Workspace
 from wearwatch.schema import sensor_number
@@ -27,13 +28,8 @@ PERCENTILES = (95.0, 99.0, 99.9)
 
 def _smoothed(rows: DataFrame, sensors: list[str], widths: tuple[int, ...], ws: Workspace) -> DataFrame:
     """Add ``_rm<w>_<sensor>`` trailing means for every width (width 1 is the raw value)."""
-    out = rows
-    for w in sorted(widths, reverse=True):
-        if w > 1:
-            out = add_rolling_means(out, sensors, w, ws.layout, prefix=f"_rm{w}_")
-        else:
-            out = out.withColumns({f"_rm1_{s}": F.col(s) for s in sensors})
-    return out
+    means = {f"_rm{w}_{s}": F.avg(s).over(ws.layout.window(1 - w)) if w > 1 else F.col(s) for w in widths for s in sensors}
+    return with_frames(rows, means, max(widths) - 1, ws.layout)
 
 
 def detector_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,24 +42,22 @@ def detector_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     # Healthy rows of a longer tail are a prefix of each unit's healthy rows of a shorter one,
     # so trailing means over the shortest-tail healthy rows serve every tail.
     h = healthy_rows(ws.train.select(FLEET, "unit", "cycle", *sensors), min(TAILS))
-    hs = cut_lineage(_smoothed(h, sensors, SMOOTHINGS, ws))
-    ts = cut_lineage(_smoothed(ws.test.select(FLEET, "unit", "cycle", *sensors), sensors, SMOOTHINGS, ws))
-    calib, units = None, None
-    for t, k in combos:
-        tag = [F.lit(t).alias("tail_cycles"), F.lit(k).alias("smoothing")]
-        c = hs.where(F.col("cycle") <= F.col("last_cycle") - t).select(
-            FLEET, *tag, models[t].score_expr(f"_rm{k}_").alias("score"))
-        u = ts.select(FLEET, "unit", "cycle", *tag, models[t].score_expr(f"_rm{k}_").alias("score")).groupBy(
-            "unit", "tail_cycles", "smoothing").agg(unit_fleet(), F.max("score").alias("score"))
-        calib = c if calib is None else calib.unionByName(c)
-        units = u if units is None else units.unionByName(u)
+    hs = _smoothed(h, sensors, SMOOTHINGS, ws)
+    ts = _smoothed(ws.test.select(FLEET, "unit", "cycle", *sensors), sensors, SMOOTHINGS, ws)
+    scores = {(t, k): models[t].score_expr(f"_rm{k}_").alias(f"_s{t}_{k}") for t, k in combos}
+
+    def variants(value) -> F.Column:
+        return F.explode(F.array(*[F.struct(F.lit(t).alias("tail_cycles"), F.lit(k).alias("smoothing"),
+                                            value(t, k).alias("score")) for t, k in combos])).alias("_v")
+
+    calib = hs.select(FLEET, "cycle", "last_cycle", *scores.values()).select(FLEET, variants(
+        lambda t, k: F.when(F.col("cycle") <= F.col("last_cycle") - t, F.col(f"_s{t}_{k}")))).select(FLEET, "_v.*")
+    units = ts.select(FLEET, "unit", "cycle", *scores.values()).groupBy("unit").agg(
+        unit_fleet(), *[F.max(f"_s{t}_{k}").alias(f"_s{t}_{k}") for t, k in combos])
+    units = units.select(FLEET, "unit", variants(lambda t, k: F.col(f"_s{t}_{k}"))).select(FLEET, "unit", "_v.*")
     keys = [FLEET, "tail_cycles", "smoothing", "percentile"]
-    thr = None
-    for p in PERCENTILES:
-        part = exact_percentile(calib, [FLEET, "tail_cycles", "smoothing"], "score", p).withColumn(
-            "percentile", F.lit(p))
-        thr = part if thr is None else thr.unionByName(part)
-    thr = thr.select(*keys, "threshold")
+    thr = exact_percentiles(calib, [FLEET, "tail_cycles", "smoothing"], "score", list(PERCENTILES))
+    thr = cut_lineage(thr.select(*keys, "threshold"))
     per = units.join(ws.labels.select("unit", "label"), "unit")
     grid = per.withColumn("percentile", F.explode(F.array(*[F.lit(p) for p in PERCENTILES])))
     j = grid.join(thr, keys, "left")
