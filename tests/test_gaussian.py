@@ -48,3 +48,9 @@ def test_flat_sensor_rules(spark):
                                "x double, m double, s double")
     got = [r[0] for r in df.select(abs_zscore(F.col("x"), F.col("m"), F.col("s"))).collect()]
     assert got == [None, float("inf"), None, 1.0]
+
+
+def test_score_looks_statistics_up_once(two_engines):
+    model = GaussianDetector(tail_cycles=0, variance_threshold=0.0).fit(two_engines)
+    assert len(model.sensors) == len(SENSORS)
+    assert str(model.score_expr()).count("fd_id") == 1
