@@ -53,3 +53,9 @@ def test_shorter_vectors_end_in_zeros(spark):
 def test_empty_table(spark):
     rows = table(spark, [None])
     assert search(build_index(rows), rows).count() == 0
+
+
+def test_visits_do_not_pass_through_the_driver(spark):
+    rows = table(spark, [[float(i), 1.0] for i in range(50)])
+    found = search(build_index(rows), rows, 1)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()

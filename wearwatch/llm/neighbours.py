@@ -184,7 +184,8 @@ def build_index(rows: DataFrame, config: GraphConfig = GraphConfig()) -> DataFra
 def search(index: DataFrame, queries: DataFrame, k: int = 10, config: GraphConfig = GraphConfig()) -> DataFrame:
     """The k nearest indexed rows of each query row (id, vector), other than itself.
 
-    Queries travel in blocks, and every block visits every shard. Returns query_id, rank (from 1),
+    Queries travel in blocks, and every block visits every shard. Each visit carries its block, so visits
+    are shuffled to the shards; a broadcast would pass all of them through the driver. Returns query_id, rank (from 1),
     id and score, the Euclidean distance; equal distances go to the smaller id.
     """
     blocks = -(-max(queries.count(), 1) // config.query_block)
@@ -192,7 +193,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, config: GraphConfi
               .groupBy("block").agg(F.collect_list(F.struct("id", "vector")).alias("q")))
     shards = F.sequence(F.lit(0), F.lit(index.agg(F.max("shard")).first()[0] or 0))
     visits = packed.select(F.explode(shards).alias("shard"), F.col("q.id").alias("query_ids"), F.col("q.vector").alias("queries"))
-    found = (index.join(visits, "shard").repartition("shard", F.xxhash64("query_ids"))
+    found = (index.join(visits.hint("merge"), "shard").repartition("shard", F.xxhash64("query_ids"))
              .mapInArrow(_search(config, k), "query_id long, id long, score double"))
     nearest = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return found.withColumn("rank", nearest).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
