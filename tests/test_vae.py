@@ -73,6 +73,17 @@ def test_gradients_match_finite_differences():
         assert abs(num - g[k][idx]) <= 1e-5 * max(1.0, abs(num)), k
 
 
+def test_gradients_of_a_large_batch_are_taken_in_blocks(monkeypatch):
+    sizes, forward, rng = [], vae.forward, np.random.default_rng(3)
+    monkeypatch.setattr(vae, "forward", lambda p, x, *rest: sizes.append(len(x)) or forward(p, x, *rest))
+    p, x, eps = vae.init_weights(3, 2, 6, 0), rng.standard_normal((40, 6, 3)), rng.standard_normal((40, 2))
+    loss, grads = vae.loss_and_grads(p, x, eps)
+    assert sizes == [16, 16, 8]
+    monkeypatch.setattr(vae, "BLOCK", 40)
+    whole, expected = vae.loss_and_grads(p, x, eps)
+    assert np.isclose(loss, whole) and all(np.allclose(grads[k], expected[k]) for k in expected)
+
+
 def test_training_lowers_loss():
     f, l, w = 4, 2, 6
     p = vae.init_weights(f, l, w, 0)
