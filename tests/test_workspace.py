@@ -1,7 +1,9 @@
 from pyspark.sql import functions as F
 
+from wearwatch.plans import workspace
 from wearwatch.plans.features import clean_readings
 from wearwatch.plans.training import shuffled_order
+from wearwatch.schema import READINGS_SCHEMA
 
 
 def test_replaced_input_gives_new_results(spark, data_root, tmp_path):
@@ -20,3 +22,19 @@ def test_more_windows_never_reorder_the_others(spark):
         return [r.unit for r in rows if r.unit < 40]
 
     assert order(40) == order(4000)
+
+
+def long_feed(spark, folder):
+    """A workspace over 4,000 readings of 200 units."""
+    number = F.col("id")
+    known = {"unit": number % 200, "cycle": F.floor(number / 200) + 1, "fd_id": F.lit(1), "split": F.lit("train"),
+             "ingested_at": F.timestamp_seconds(number)}
+    columns = [known.get(f.name, number).cast(f.dataType).alias(f.name) for f in READINGS_SCHEMA]
+    spark.range(4000).select(*columns).write.parquet(f"{folder}/readings.parquet")
+    return workspace.Workspace(spark, str(folder), materialize=False)
+
+
+def test_a_longer_feed_is_cleaned_in_more_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "PARTITION_READINGS", 100)
+    clean = long_feed(spark, tmp_path).clean
+    assert clean.count() == 4000 and clean.rdd.getNumPartitions() == 40
