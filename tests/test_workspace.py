@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from wearwatch.operators.features import add_deltas
 from wearwatch.plans import workspace
 from wearwatch.plans.features import clean_readings
 from wearwatch.plans.training import shuffled_order
@@ -38,3 +39,10 @@ def test_a_longer_feed_is_cleaned_in_more_partitions(spark, tmp_path, monkeypatc
     monkeypatch.setattr(workspace, "PARTITION_READINGS", 100)
     clean = long_feed(spark, tmp_path).clean
     assert clean.count() == 4000 and clean.rdd.getNumPartitions() == 40
+
+
+def test_series_of_a_longer_feed_lie_in_more_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "PARTITION_READINGS", 100)
+    ws = long_feed(spark, tmp_path)
+    changes = add_deltas(ws.clean, ["sensor_1"], ws.layout)
+    assert changes.where("d_sensor_1 = 200").count() == 3800 and changes.rdd.getNumPartitions() == 40
