@@ -58,3 +58,13 @@ def test_a_learner_holds_one_batch_of_windows(monkeypatch):
 
     result, = training._shard_trainer(CFG, {1: 3}, {1: initial(3)}, 1)(frames())
     assert steps == [16] * 7 + [8] and result["n"].item() == 120
+
+
+def test_shuffled_batches_are_sorted_in_bounded_partitions(spark, monkeypatch):
+    monkeypatch.setattr(training, "SORTED_ROWS", 100, raising=False)
+    windows = spark.range(200).selectExpr("1 AS fd_id", "id % 10 AS unit", "id DIV 10 AS end_cycle")
+    out = training.shuffled_order(windows, epochs=3, batch_size=16)
+    assert max(r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()) < 300
+    assert out.select("epoch", "unit", "end_cycle").distinct().count() == out.count() == 600
+    sizes = {(r.epoch, r.batch): r["count"] for r in out.groupBy("epoch", "batch").count().collect()}
+    assert sizes == {(e, b): 16 if b < 12 else 8 for e in (1, 2, 3) for b in range(13)}
