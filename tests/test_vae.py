@@ -84,6 +84,18 @@ def test_gradients_of_a_large_batch_are_taken_in_blocks(monkeypatch):
     assert np.isclose(loss, whole) and all(np.allclose(grads[k], expected[k]) for k in expected)
 
 
+def test_decoder_layers_without_activation_between_them_are_merged_once_a_batch(monkeypatch):
+    merged, kernel, rng = [], getattr(vae, "latent_maps", None), np.random.default_rng(6)
+    monkeypatch.setattr(vae, "latent_maps", lambda p, w: merged.append(w) or kernel(p, w), raising=False)
+    p, x, eps = vae.init_weights(3, 2, 6, 0), rng.standard_normal((40, 6, 3)), rng.standard_normal((40, 2))
+    vae.loss_and_grads(p, x, eps)
+    assert merged == [6]
+    layer = (eps @ p["decoder.fc.weight"].T + p["decoder.fc.bias"]).reshape(40, 64, 6).transpose(0, 2, 1)
+    r1 = np.maximum(vae.conv(p["decoder.deconv.0.weight"], p["decoder.deconv.0.bias"], layer), 0)
+    expected = vae.conv(p["decoder.deconv.2.weight"], p["decoder.deconv.2.bias"], r1)
+    assert np.allclose(vae.decode(p, eps, 6), expected, rtol=1e-12, atol=1e-12)
+
+
 def test_training_lowers_loss():
     f, l, w = 4, 2, 6
     p = vae.init_weights(f, l, w, 0)
